@@ -9,6 +9,7 @@ ever written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,12 +48,15 @@ def build_session(master: str | None = None, app_name: str = "keytally",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a job that needs durable scratch space must not
-    silently fall back to local disk.
+    On a cluster it must be set: a job that needs durable scratch space must
+    not silently fall back to a machine-local folder.  Only a local-mode
+    session without the setting gets a fresh temporary folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="keytally-"))
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage "
