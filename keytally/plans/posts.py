@@ -268,12 +268,12 @@ def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(author_id, first_followers, last_followers, growth) for accounts with 2+ posts."""
     p = feed_posts(spark, tables_dir).select("author_id", "tweet_id", "posted_at",
                                              F.col("author.followers").alias("followers"))
-    first_key = F.struct(F.col("posted_at"), F.col("tweet_id"))
-    last_key = F.struct(F.col("posted_at"), F.col("tweet_id"))
+    # Posts without a posting time take no part in choosing first and last.
+    key = F.when(F.col("posted_at").isNotNull(), F.struct(F.col("posted_at"), F.col("tweet_id")))
     agg = p.groupBy("author_id").agg(
         F.count(_one()).alias("n"),
-        F.min_by(F.struct("followers"), first_key).alias("first"),
-        F.max_by(F.struct("followers"), last_key).alias("last"))
+        F.min_by(F.struct("followers"), key).alias("first"),
+        F.max_by(F.struct("followers"), key).alias("last"))
     out = agg.where(F.col("n") >= F.lit(2)).select(
         "author_id", F.col("first.followers").alias("first_followers"),
         F.col("last.followers").alias("last_followers"))
@@ -341,5 +341,6 @@ def duplicate_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = p.withColumn("text_norm", norm).where(F.col("text_norm").isNotNull() & (F.col("text_norm") != ""))
     agg = p.groupBy("text_norm").agg(
         F.count(_one()).alias("n_posts"), F.countDistinct("author_id").alias("n_authors"),
-        F.min_by("tweet_id", F.struct("posted_at", "tweet_id")).alias("first_tweet_id"))
+        F.coalesce(F.min_by("tweet_id", F.when(F.col("posted_at").isNotNull(), F.struct("posted_at", "tweet_id"))),
+                   F.min("tweet_id")).alias("first_tweet_id"))
     return agg.where(F.col("n_posts") >= F.lit(2))
