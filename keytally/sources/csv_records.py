@@ -21,10 +21,11 @@ Plan, built to stay parallel when one file holds a large share of all lines:
 3. A per-chunk summary (at most one row per chunk) is scanned the same way
    with a window per file to fix every chunk's start state; it is joined back.
 4. Lines that start outside a field start records (blank and header lines
-   there are skipped).  Single-line records need no further work; only lines
-   of multi-line records are shuffled to be joined per record.
+   there are skipped); every other line belongs to the latest record start.
 
-No task ever holds more than one chunk of one file, or one record.
+Steps 1-4 shuffle only offsets and flags.  The line text is then attached by
+one join and gathered per record by one grouping.  No task ever holds more
+than one chunk of one file, or one record.
 """
 
 from __future__ import annotations
@@ -64,26 +65,25 @@ def _xor(a: Column, b: Column) -> Column:
     return a != b
 
 
-def record_lines(lines: DataFrame, header: str | None = None,
-                 chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Tag every line that belongs to a record with the offset of the record's first line.
+def record_assignment(lines: DataFrame, header: str | None = None,
+                      chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Map every line that belongs to a record to the offset of the record's first line.
 
-    Returns ``file_name, byte_offset, value, record_offset, single`` where
-    ``single`` marks a record made of this one line.  Copies of a line are
-    kept once; blank and header lines between records are dropped.
+    Returns ``file_name, byte_offset, record_offset`` (one row per distinct
+    line; blank and header lines between records are left out).  Only
+    offsets and two regex flags per line are shuffled here, never the text;
+    the narrow per-line result is checkpointed once because both the chunk
+    summary and the final assignment read it.
     """
-    ln = lines.select("file_name", "byte_offset", "value")
-    ln = ln.withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)))
+    ln = lines.select(
+        "file_name", "byte_offset",
+        F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).alias("_chunk"),
+        F.col("value").rlike(ENDS_INSIDE_FROM_OUTSIDE).alias("_a"),
+        F.col("value").rlike(ENDS_INSIDE_FROM_INSIDE).alias("_b"),
+        _skip_expr(header).alias("_skip"))
     w = Window.partitionBy("file_name", "_chunk").orderBy("byte_offset")
     ln = ln.withColumn("_copy", F.coalesce(F.lag("byte_offset").over(w) == F.col("byte_offset"), F.lit(False)))
     ln = ln.where(~F.col("_copy")).drop("_copy")
-
-    a = F.col("value").rlike(ENDS_INSIDE_FROM_OUTSIDE)
-    b = F.col("value").rlike(ENDS_INSIDE_FROM_INSIDE)
-    skip = is_blank("value")
-    if header is not None:
-        skip = skip | (F.regexp_replace("value", "^" + _BOM, "") == F.lit(header))
-    ln = ln.select("*", a.alias("_a"), b.alias("_b"), skip.alias("_skip"))
     ln = ln.withColumn("_const", F.col("_a") == F.col("_b"))
     ln = ln.withColumn("_swap", (F.col("_a") & ~F.col("_b")).cast("int"))
 
@@ -103,6 +103,8 @@ def record_lines(lines: DataFrame, header: str | None = None,
     for tag in ("F", "T"):
         ln = ln.withColumn(f"_ls{tag}", F.last(F.when(F.col(f"_start{tag}"), F.col("byte_offset")),
                                                 ignorenulls=True).over(upto))
+    ln = ln.select("file_name", "byte_offset", "_chunk", "_skip", "_inF", "_inT", "_endF", "_endT",
+                   "_lsF", "_lsT").checkpoint(eager=True)
 
     chunks = ln.groupBy("file_name", "_chunk").agg(F.max_by(
         F.struct("_endF", "_endT", "_lsF", "_lsT"), F.col("byte_offset")).alias("_last"))
@@ -121,16 +123,20 @@ def record_lines(lines: DataFrame, header: str | None = None,
     chunks = chunks.withColumn("_carry", F.last("_cls", ignorenulls=True).over(c_before))
     chunks = chunks.select("file_name", "_chunk", "_cin", "_carry")
 
+    # One row per chunk: AQE broadcasts it when small, else joins by (file, chunk).
     j = ln.join(chunks, ["file_name", "_chunk"], "inner")
     cin = F.col("_cin")
     inside = F.when(cin, F.col("_inT")).otherwise(F.col("_inF"))
-    end = F.when(cin, F.col("_endT")).otherwise(F.col("_endF"))
     last_start = F.when(cin, F.col("_lsT")).otherwise(F.col("_lsF"))
-    j = j.select("file_name", "byte_offset", "value", inside.alias("_inside"), end.alias("_end"),
-                 F.coalesce(last_start, F.col("_carry")).alias("record_offset"), F.col("_skip"))
-    j = j.where(F.col("_inside") | ~F.col("_skip"))
-    single = ~F.col("_inside") & ~F.col("_end")
-    return j.select("file_name", "byte_offset", "value", "record_offset", single.alias("single"))
+    j = j.where(inside | ~F.col("_skip"))
+    return j.select("file_name", "byte_offset", F.coalesce(last_start, F.col("_carry")).alias("record_offset"))
+
+
+def _skip_expr(header: str | None) -> Column:
+    skip = is_blank("value")
+    if header is not None:
+        skip = skip | (F.regexp_replace("value", "^" + _BOM, "") == F.lit(header))
+    return skip
 
 
 def rebuild_records(lines: DataFrame, header: str | None = None,
@@ -139,19 +145,19 @@ def rebuild_records(lines: DataFrame, header: str | None = None,
 
     ``byte_offset`` is that of the record's first line, ``record`` its text
     with inner line ends as line feeds, and ``first_line`` the first
-    physical line alone.
+    physical line alone.  The line text is attached to the narrow record
+    assignment by one join and gathered per record by one grouping; copies of
+    a line collapse there.
     """
-    tagged = record_lines(lines, header, chunk_bytes)
-    single = tagged.where(F.col("single")).select(
-        "file_name", "byte_offset", F.col("value").alias("record"),
-        F.col("value").alias("first_line"), F.lit(1).alias("n_lines"))
-    multi = tagged.where(~F.col("single")).groupBy("file_name", "record_offset").agg(
-        F.array_sort(F.collect_list(F.struct("byte_offset", "value"))).alias("_parts"))
-    multi = multi.select(
+    assign = record_assignment(lines, header, chunk_bytes)
+    text = lines.select("file_name", "byte_offset", "value")
+    tagged = text.join(assign, ["file_name", "byte_offset"], "inner")
+    grouped = tagged.groupBy("file_name", "record_offset").agg(
+        F.array_sort(F.array_distinct(F.collect_list(F.struct("byte_offset", "value")))).alias("_parts"))
+    return grouped.select(
         "file_name", F.col("record_offset").alias("byte_offset"),
         F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("record"),
         F.col("_parts")[0]["value"].alias("first_line"), F.size("_parts").alias("n_lines"))
-    return single.unionByName(multi)
 
 
 def split_record(record: Column) -> Column:
