@@ -86,11 +86,13 @@ def _tag_by_substring_join(df: DataFrame, keywords: DataFrame, text_col: str) ->
     lengths = sorted(r[0] for r in keywords.select(F.length("keyword").alias("n")).distinct().collect())
     text = F.col(text_col)
     n_chars = F.length(text)
-    per_length = [
-        F.transform(F.sequence(F.lit(1), F.greatest(n_chars - F.lit(n) + 1, F.lit(0))),
-                    lambda i, n=n: F.substring(text, i, n))
-        for n in lengths
-    ]
+
+    def grams_of(n: int):
+        starts = F.when(n_chars >= F.lit(n), F.sequence(F.lit(1), n_chars - F.lit(n) + 1)).otherwise(
+            F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
+
+    per_length = [grams_of(n) for n in lengths]
     grams = df.withColumn("_gram", F.explode(F.array_distinct(F.flatten(F.array(*per_length)))))
     grams = grams.where(F.col("_gram") != F.lit(""))
     joined = grams.join(keywords, grams["_gram"] == keywords["keyword"], "inner")

@@ -20,10 +20,13 @@ from keytally import DEFAULT_KEYWORDS
 from keytally.functions.keywords import clean_keywords, keyword_hits
 from keytally.functions.text import is_blank, normalized_field, split_fields, whitespace_tokens
 from keytally.operators.keywords import (
-    count_by_keyword, dictionary_keywords, order_by_keyword, require_keywords,
-    tag_keywords, tag_with_dictionary,
+    MAX_BROADCAST_KEYWORDS, count_by_keyword, dictionary_keywords, order_by_keyword,
+    require_keywords, tag_keywords, tag_with_dictionary,
 )
-from keytally.operators.records import validate_index
+from keytally.operators.records import (
+    blank_line_filter, positional_projection, regex_field_split, short_record_filter, validate_index,
+)
+from keytally.operators.text import empty_text_filter, lowercase_text, trim_text
 from keytally.sources.lines import read_table, read_text_lines
 from keytally.sources.reports import path_exists, write_tsv_report
 
@@ -76,15 +79,22 @@ def literal_or_table(keywords: DataFrame, limit: int = MAX_LITERAL_KEYWORDS) ->
 
 
 def count_dictionary_lines(lines: DataFrame, dictionary: DataFrame, delimiter: str = ",",
-                           index: int = TWEET_TEXT_INDEX, value_col: str = "value") -> DataFrame:
-    """(keyword, n_records) for the usable keywords of a dictionary table."""
+                           index: int = TWEET_TEXT_INDEX, value_col: str = "value",
+                           literal_limit: int = MAX_LITERAL_KEYWORDS,
+                           broadcast_limit: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+    """(keyword, n_records) for the usable keywords of a dictionary table.
+
+    Up to ``literal_limit`` keywords become literal tests; up to
+    ``broadcast_limit`` the dictionary is broadcast; beyond that the
+    substring equi-join is used.
+    """
     keywords = dictionary_keywords(dictionary)
-    words, n = literal_or_table(keywords)
+    words, n = literal_or_table(keywords, literal_limit)
     text = usable_line_text(lines.select(value_col), delimiter, index, value_col).select("text")
     if words is not None:
         tagged = tag_keywords(text, words)
     else:
-        tagged = tag_with_dictionary(text, keywords, n_keywords=n)
+        tagged = tag_with_dictionary(text, keywords, n_keywords=n, max_broadcast_keywords=broadcast_limit)
     return order_by_keyword(count_by_keyword(tagged))
 
 
@@ -279,3 +289,34 @@ def payload_keyword_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_dictionary_lines(read_table(spark, tables_dir, "attack_log_lines"),
                                   read_table(spark, tables_dir, "keyword_dictionary"),
                                   index=ATTACK_PAYLOAD_INDEX)
+
+
+def chained_record_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(file_name, byte_offset, text) from the line cleaning steps applied one at a time.
+
+    Blank filter, regex split, short-record filter, positional projection,
+    trim, lower-case and empty-text filter, each as its own DataFrame step.
+    The result equals :func:`normalized_record_text`, which fuses the steps
+    into one projection; this form is the one to extend step by step.
+    """
+    lines = read_table(spark, tables_dir, "tweet_lines").select("file_name", "byte_offset", "value")
+    steps = (lines.transform(blank_line_filter)
+             .transform(regex_field_split)
+             .transform(lambda df: short_record_filter(df, TWEET_TEXT_INDEX))
+             .transform(lambda df: positional_projection(df, TWEET_TEXT_INDEX))
+             .transform(trim_text)
+             .transform(lowercase_text)
+             .transform(empty_text_filter))
+    return steps.select("file_name", "byte_offset", "text")
+
+
+def dictionary_count_by_substring_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary keyword count computed by the large-dictionary route.
+
+    Forces the substring equi-join that dictionaries too large to broadcast
+    use, over the real tables, so both routes can be checked against each
+    other; the result equals the dictionary keyword count job.
+    """
+    return count_dictionary_lines(read_table(spark, tables_dir, "tweet_lines"),
+                                  read_table(spark, tables_dir, "keyword_dictionary"),
+                                  literal_limit=0, broadcast_limit=0)
