@@ -18,7 +18,7 @@ from keytally import DEFAULT_KEYWORDS
 from keytally.functions.keywords import clean_keywords, keyword_hits
 from keytally.functions.text import fold, lower_text, strip_ws, unicode_words
 from keytally.functions.time import utc_day, utc_hour
-from keytally.operators.sessions import assign_sessions
+from keytally.operators.sessions import sessions
 from keytally.operators.topk import first_per_group, top_k_per_group
 from keytally.sources.feed import live_tweets, posts
 from keytally.sources.lines import read_table
@@ -283,9 +283,8 @@ def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """(author_id, session_start, session_end, n_posts): posting sessions per account."""
     p = feed_posts(spark, tables_dir).select("author_id", "posted_at")
-    s = assign_sessions(p, "author_id", "posted_at", gap_seconds)
-    return s.groupBy("author_id", "session_start").agg(
-        F.max("posted_at").alias("session_end"), F.count(_one()).alias("n_posts"))
+    s = sessions(p, "author_id", "posted_at", gap_seconds)
+    return s.select("author_id", "session_start", "session_end", F.col("n_events").alias("n_posts"))
 
 
 def hashtag_posts(post_rows: DataFrame) -> DataFrame:

@@ -24,41 +24,39 @@ def posts(feed: DataFrame) -> DataFrame:
     return first_per_group(post_rows, ["tweet_id"], [F.col("delivery_id").asc()])
 
 
-def _latest_non_null(value: str):
-    """Value of ``value`` from the latest delivery (received_at, then delivery_id) where it is set."""
-    order = F.when(F.col(value).isNotNull(), F.struct("received_at", "delivery_id"))
+def _latest_non_null(value: str, counted):
+    """Value of ``value`` from the latest counted delivery (received_at, then delivery_id) where it is set."""
+    order = F.when(F.col(value).isNotNull() & counted, F.struct("received_at", "delivery_id"))
     return F.max_by(F.col(value), order)
 
 
 def tweet_state(feed: DataFrame) -> DataFrame:
-    """Per tweet_id: whether it was posted or deleted, and its current counts.
-
-    ``retweet_count`` and ``like_count`` each come from the latest post or
-    metrics delivery (by received_at, ties by larger delivery_id) that
-    carries a value; ``last_received_at`` is the latest such delivery.  Every
-    aggregate here is order-free, so the state depends only on the set of
-    deliveries, not on their arrival order.
+    """Per tweet_id: its first post, whether it was posted or deleted, and its current counts.
+
+    ``post`` is the post delivery with the smallest delivery_id (author_id,
+    posted_at, text); ``retweet_count`` and ``like_count`` each come from the
+    latest post or metrics delivery (by received_at, ties by larger
+    delivery_id) that carries a value; ``last_received_at`` is the latest
+    such delivery.  One aggregation by tweet_id computes all of it, and every
+    aggregate is order-free and idempotent, so the state depends only on the
+    set of deliveries: redeliveries and arrival order change nothing.  The
+    streaming tweet table keeps exactly this state.
     """
     kind = F.col("event_kind")
-    counted = F.when(kind.isin("post", "metrics"), F.lit(True))
-    rows = feed.select(
-        "tweet_id", "received_at", "delivery_id", kind.alias("event_kind"),
-        F.when(counted, F.col("retweet_count")).alias("retweet_count"),
-        F.when(counted, F.col("like_count")).alias("like_count"),
-    )
-    return rows.groupBy("tweet_id").agg(
+    counted = kind.isin("post", "metrics")
+    return feed.groupBy("tweet_id").agg(
+        F.min_by(F.struct("author_id", "posted_at", "text"),
+                 F.when(kind == F.lit("post"), F.col("delivery_id"))).alias("post"),
         F.max((kind == F.lit("post")).cast("int")).cast("boolean").alias("posted"),
         F.max((kind == F.lit("delete")).cast("int")).cast("boolean").alias("deleted"),
-        _latest_non_null("retweet_count").alias("retweet_count"),
-        _latest_non_null("like_count").alias("like_count"),
-        F.max(F.when(kind.isin("post", "metrics"), F.col("received_at"))).alias("last_received_at"),
+        _latest_non_null("retweet_count", counted).alias("retweet_count"),
+        _latest_non_null("like_count", counted).alias("like_count"),
+        F.max(F.when(counted, F.col("received_at"))).alias("last_received_at"),
     )
 
 
 def live_tweets(feed: DataFrame) -> DataFrame:
     """Current table of live tweets (posted and never deleted), one row per tweet_id."""
     state = tweet_state(feed).where(F.col("posted") & ~F.col("deleted"))
-    first_post = posts(feed).select("tweet_id", "author_id", "posted_at", "text")
-    return first_post.join(state, "tweet_id", "inner").select(
-        "tweet_id", "author_id", "posted_at", "text", "retweet_count", "like_count",
-        "last_received_at")
+    return state.select("tweet_id", "post.author_id", "post.posted_at", "post.text", "retweet_count",
+                        "like_count", "last_received_at")

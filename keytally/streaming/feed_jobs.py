@@ -15,6 +15,7 @@ from keytally.functions.time import utc_day, utc_hour
 from keytally.operators.keywords import count_by_keyword, tag_keywords
 from keytally.plans.line_jobs import with_line_text
 from keytally.session import scratch_path
+from keytally.sources.feed import tweet_state
 from keytally.sources.reports import path_exists
 
 FEED_COLUMNS = ["delivery_id", "received_at", "event_kind", "tweet_id", "posted_at", "author_id",
@@ -57,11 +58,22 @@ def start_delivery_ingest(stream: DataFrame, table_path: str, checkpoint: str,
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["delivery_id"]).withColumn("received_day", utc_day("received_at"))
-        if path_exists(spark, table_path):
-            landed = spark.read.parquet(table_path).select("received_day", "delivery_id")
-            rows = rows.join(landed, ["received_day", "delivery_id"], "left_anti")
-        rows.select(*FEED_COLUMNS, "received_day").write.mode("append").partitionBy(
-            "received_day").parquet(table_path)
+        rows = rows.persist()
+        try:
+            if path_exists(spark, table_path):
+                # The arrival days of one micro-batch are a handful of dates;
+                # reading only those partitions keeps the check proportional
+                # to the batch, not to everything landed so far.
+                days = [r[0] for r in rows.select("received_day").distinct().collect()]
+                landed = spark.read.parquet(table_path).where(F.col("received_day").isin(days))
+                rows_new = rows.join(landed.select("received_day", "delivery_id"),
+                                     ["received_day", "delivery_id"], "left_anti")
+            else:
+                rows_new = rows
+            rows_new.select(*FEED_COLUMNS, "received_day").write.mode("append").partitionBy(
+                "received_day").parquet(table_path)
+        finally:
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
@@ -77,33 +89,18 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
 # Current tweet table: keyed state in the state store, upserts per batch
 
 
-def _latest_non_null(value: str):
-    order = F.when(F.col(value).isNotNull() & F.col("event_kind").isin("post", "metrics"),
-                   F.struct("received_at", "delivery_id"))
-    return F.max_by(F.col(value), order)
-
-
 def start_tweet_state_merge(stream: DataFrame, table_path: str, checkpoint: str,
                             trigger_once: bool = False) -> StreamingQuery:
     """Merge post, metrics and delete deliveries into per-tweet state.
 
-    The state is a streaming aggregation keyed by tweet_id; every aggregate
-    (first post by delivery_id, latest non-null counts, latest arrival,
-    posted/deleted flags) is order-free and idempotent, so redeliveries and
-    out-of-order arrival change nothing.  Each batch upserts the tweets it
+    The state is :func:`keytally.sources.feed.tweet_state` run as a
+    streaming aggregation keyed by tweet_id (kept in the state store); every
+    aggregate is order-free and idempotent, so redeliveries and out-of-order
+    arrival change nothing.  Each batch upserts the tweets it
     changed: their rows are written under ``batch_id=<n>`` (overwritten on
     replay), and :func:`read_current_tweets` keeps each tweet's latest row.
     """
-    kind = F.col("event_kind")
-    state = stream.groupBy("tweet_id").agg(
-        F.min_by(F.struct("author_id", "posted_at", "text"),
-                 F.when(kind == F.lit("post"), F.col("delivery_id"))).alias("post"),
-        F.max((kind == F.lit("post")).cast("int")).alias("posted"),
-        F.max((kind == F.lit("delete")).cast("int")).alias("deleted"),
-        _latest_non_null("retweet_count").alias("retweet_count"),
-        _latest_non_null("like_count").alias("like_count"),
-        F.max(F.when(kind.isin("post", "metrics"), F.col("received_at"))).alias("last_received_at"))
-    spark = stream.sparkSession
+    state = tweet_state(stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("tweet_id", "post.author_id", "post.posted_at", "post.text", "retweet_count",
@@ -119,7 +116,7 @@ def read_current_tweets(spark: SparkSession, table_path: str) -> DataFrame:
     rows = spark.read.parquet(table_path)
     latest = rows.groupBy("tweet_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "tweet_id"]),
                                                    F.col("batch_id")).alias("r")).select("tweet_id", "r.*")
-    live = latest.where((F.col("posted") == 1) & (F.col("deleted") == 0))
+    live = latest.where(F.col("posted") & ~F.col("deleted"))
     return live.select("tweet_id", "author_id", "posted_at", "text", "retweet_count", "like_count",
                        "last_received_at")
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from keytally.operators.sessions import assign_sessions
+from keytally.operators.sessions import assign_sessions, sessions
 
 
 def _brute(events, gap):
@@ -25,8 +25,7 @@ def _brute(events, gap):
     return out
 
 
-@pytest.mark.parametrize("chunk", [60, 300, 7200])
-def test_sessions_match_brute_force(spark, chunk):
+def _events():
     rnd = random.Random(7)
     base = dt.datetime(2021, 7, 16)
     events = []
@@ -35,8 +34,27 @@ def test_sessions_match_brute_force(spark, chunk):
         for _ in range(60 if k else 400):  # key 0 is a busy key
             t += dt.timedelta(seconds=rnd.choice([0, 5, 60, 600, 1799, 1800, 1801, 4000]))
             events.append((k, t))
+    return events
+
+
+@pytest.mark.parametrize("chunk", [60, 300, 1800])
+def test_sessions_match_brute_force(spark, chunk):
+    events = _events()
     df = spark.createDataFrame(events, "k int, ts timestamp")
     got = {}
     for r in assign_sessions(df, "k", "ts", 1800, chunk).collect():
         got[(r.k, r.session_start)] = got.get((r.k, r.session_start), 0) + 1
     assert got == _brute(events, 1800)
+
+
+def test_session_totals(spark):
+    events = _events()
+    df = spark.createDataFrame(events, "k int, ts timestamp")
+    got = {(r.k, r.session_start): r.n_events for r in sessions(df, "k", "ts", 1800, 600).collect()}
+    assert got == _brute(events, 1800)
+
+
+def test_chunk_longer_than_gap_is_rejected(spark):
+    df = spark.createDataFrame(_events()[:5], "k int, ts timestamp")
+    with pytest.raises(ValueError):
+        sessions(df, "k", "ts", 1800, 3600)
