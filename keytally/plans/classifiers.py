@@ -1,12 +1,12 @@
 """Text classifiers trained with Spark ML on annotators' labels.
 
-Sport classifier: a tweet's words (hashed counts of the Unicode words of the
-lower-cased text) plus one flag per default keyword contained in the text,
-into a multinomial naive Bayes model (one aggregation pass to fit).  A
-validation fifth of the training tweets decides, separately for tweets where
-the substring rule finds no keyword, one keyword or several, whether the
-model or the rule answers, so the model only overrides the rule where it
-measurably does better.
+Sport classifier: a tweet's words (hashed Unicode words of the lower-cased
+text, IDF-weighted) plus one flag per default keyword contained in the text,
+into a multinomial logistic regression.  A validation fifth of the training
+tweets decides, separately for tweets where the substring rule finds no
+keyword, one keyword or several, whether the model or the rule answers, so
+the model only overrides the rule where it measurably does better (it does
+where several keywords match and the rule's first-match guess is weak).
 
 Attack-type classifier: hashed categorical fields, numeric fields and
 payload words into a multinomial logistic regression, with a majority-class
@@ -21,8 +21,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +61,12 @@ def _text_features(df: DataFrame) -> DataFrame:
 def _sport_pipeline() -> Pipeline:
     flags = [f"has_{k}" for k in clean_keywords(DEFAULT_KEYWORDS)]
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep")
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16)
-    assemble = VectorAssembler(inputCols=["tf"] + flags, outputCol="features")
-    nb = NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="multinomial", smoothing=0.5)
-    return Pipeline(stages=[indexer, tf, assemble, nb])
+    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14)
+    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
+    assemble = VectorAssembler(inputCols=["tfidf"] + flags, outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
+                            regParam=0.01, maxIter=30, tol=1e-4)
+    return Pipeline(stages=[indexer, tf, idf, assemble, lr])
 
 
 def _predictions(model: PipelineModel, df: DataFrame, id_cols: list[str], out_col: str) -> DataFrame:
@@ -114,7 +116,11 @@ class SportClassifier:
 
 
 def fit_sport_classifier(train: DataFrame) -> SportClassifier:
-    """Fit on labelled posts; a fifth of them (tweet_id % 5 = 1) picks model or rule per situation."""
+    """Fit on labelled posts; a fifth of them (tweet_id % 5 = 1) picks model or rule per situation.
+
+    The model answers in a situation only when its validation accuracy there
+    beats the rule's by at least one standard error of the rule's accuracy.
+    """
     slot = F.pmod(F.col("tweet_id"), F.lit(5))
     fit_part, valid = train.where(slot != 1), train.where(slot == 1)
     model = _sport_pipeline().fit(_text_features(fit_part))
@@ -124,9 +130,10 @@ def fit_sport_classifier(train: DataFrame) -> SportClassifier:
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("model_sport") == F.col("label")).cast("double")).alias("m"),
         F.avg((F.col("rule") == F.col("label")).cast("double")).alias("r")).collect()
-    use_model = {row["situation"]: row["m"] > row["r"] for row in stats}
+    use_model = {row["situation"]: row["m"] > row["r"] + (row["r"] * (1.0 - row["r"]) / row["n"]) ** 0.5
+                 for row in stats}
     rule_score = {row["situation"]: float(row["r"]) for row in stats}
-    return SportClassifier(_sport_pipeline().fit(_text_features(train)), use_model, rule_score)
+    return SportClassifier(model, use_model, rule_score)
 
 
 def train_sport_classifier(spark: SparkSession, tables_dir: str, save: bool = True) -> Trained:
