@@ -61,15 +61,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = node_ids.join(has_out, "id", "left").select(
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     ).checkpoint(eager=True)
+    dangling = 1.0 / n * ranks.where(~F.col("has_out")).count()
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(contrib, "id", "left").select(
             "id", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old")).checkpoint(eager=True)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        # One pass gives both the change and the next round's dangling mass.
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
+        delta, dangling = stats["delta"], stats["dangling"] or 0.0
         ranks = new.drop("_old")
         if delta < tol:
             break

@@ -139,6 +139,7 @@ def fit_sport_classifier(train: DataFrame) -> SportClassifier:
 def train_sport_classifier(spark: SparkSession, tables_dir: str, save: bool = True) -> Trained:
     """Fit on labelled posts with tweet_id % 5 != 0; report on the held-out fifth."""
     _, labelled = labelled_posts(spark, tables_dir)
+    labelled = labelled.checkpoint(eager=True)
     held = F.pmod(F.col("tweet_id"), F.lit(5)) == F.lit(0)
     clf = fit_sport_classifier(labelled.where(~held))
     heldout = labelled.where(held)
@@ -195,7 +196,7 @@ def _attack_pipeline() -> Pipeline:
     assemble = VectorAssembler(inputCols=["cat_vec", "tf"] + nums, outputCol="features")
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                            regParam=0.05, maxIter=30, standardization=True)
+                            regParam=0.05, maxIter=20, standardization=True)
     return Pipeline(stages=[indexer, hasher, tf, assemble, lr])
 
 
@@ -203,10 +204,12 @@ def train_attack_type_classifier(spark: SparkSession, tables_dir: str, save: boo
     """Fit on events with byte_offset % 5 != 0; report on the held-out fifth.
 
     A fifth of the training rows (byte_offset % 5 = 1) validates the model
-    first; unless the model beats always answering the most common type
-    there by two standard errors, the majority answer is used instead.
+    fitted on the rest; unless it beats always answering the most common
+    type there by two standard errors, the majority answer is used instead.
     """
-    ev = _event_features(parsed_events(spark, tables_dir)).where(F.col("label").isin(*ATTACK_TYPES))
+    # Fitting, validating and reporting all read the parsed events: write them once.
+    ev = _event_features(parsed_events(spark, tables_dir)).where(
+        F.col("label").isin(*ATTACK_TYPES)).checkpoint(eager=True)
     slot = F.pmod(F.col("byte_offset"), F.lit(5))
     train, valid, heldout = ev.where(slot >= 2), ev.where(slot == 1), ev.where(slot == 0)
     model = _attack_pipeline().fit(train)
@@ -216,7 +219,6 @@ def train_attack_type_classifier(spark: SparkSession, tables_dir: str, save: boo
     v_acc = v.agg(F.avg((F.col("attack_type") == F.col("label")).cast("double")).alias("m"),
                   F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("b"),
                   F.count(F.lit(1)).alias("n")).first()
-    model = _attack_pipeline().fit(train.unionByName(valid))
     pred = _predictions(model, heldout, ["file_name", "byte_offset", "label"], "attack_type")
     # The model must beat the majority answer by two standard errors.
     b = v_acc["b"] or 0.0
