@@ -146,3 +146,13 @@ def test_word_count_job(spark, tmp_out):
     out = os.path.join(tmp_out, "out")
     run_word_count_job(spark, src, out)
     assert _report(out).decode() == "Boxing,\t1\nboxing\t2\nx\t1\n\u00a0x\t1\n"
+
+
+def test_empty_result_writes_one_empty_part(spark, tmp_out):
+    src = os.path.join(tmp_out, "in")
+    _write(src, "a.csv", b"1,tennis\n")
+    out = os.path.join(tmp_out, "out")
+    run_keyword_count_job(spark, src, out, 1)
+    parts = glob.glob(os.path.join(out, "part-*"))
+    assert len(parts) == 1 and os.path.getsize(parts[0]) == 0
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
