@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keytally import DEFAULT_KEYWORDS
 from keytally.functions.keywords import clean_keywords, keyword_hits
 from keytally.functions.text import fold, lower_text, strip_ws, unicode_words
-from keytally.functions.time import utc_day, utc_hour
+from keytally.functions.time import utc_day
 from keytally.operators.sessions import sessions
 from keytally.operators.topk import first_per_group, top_k_per_group
 from keytally.sources.feed import live_tweets, posts

@@ -174,10 +174,10 @@ def split_record(record: Column) -> Column:
 
 
 def parse_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``fields`` (array) and ``n_fields``, and one string column per expected name.
+    """Add ``fields`` (the unescaped fields), ``n_fields`` and ``valid_width``.
 
-    Columns are filled only when the record has exactly ``len(names)``
-    fields; ``valid_width`` tells whether it does.
+    ``valid_width`` tells whether the record has exactly one field per
+    expected name in ``names`` (the header's fields).
     """
     out = records.withColumn("fields", split_record(F.col("record")))
     out = out.withColumn("n_fields", F.size("fields"))

@@ -1,11 +1,9 @@
 """The keyword count job through real files: semantic cases, report bytes, failures."""
 
 import glob
-import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from keytally.operators.records import regex_field_split
 from keytally.operators.text import trim_text
