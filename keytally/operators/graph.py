@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.session import reliable_checkpoint
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """Label every node with the smallest node of its connected component.
@@ -22,9 +24,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
     round a node takes the smallest label among itself and its neighbours,
     until no label changes.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
+    both = reliable_checkpoint(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("label")).distinct())
     for _ in range(max_iter):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("label").alias("offer"))
@@ -32,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
         updated = labels.join(best, "id", "left").select(
             "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
+        updated = reliable_checkpoint(updated)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
@@ -50,25 +52,24 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     damping`` is spread uniformly.  Iterates until the L1 change is below
     ``tol``.
     """
-    node_ids = nodes.select("id").distinct().checkpoint(eager=True)
+    node_ids = reliable_checkpoint(nodes.select("id").distinct())
     n = node_ids.count()
     if n == 0:
         return node_ids.withColumn("rank", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-    links = links.checkpoint(eager=True)
+    links = reliable_checkpoint(links)
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = node_ids.join(has_out, "id", "left").select(
-        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint(eager=True)
+    ranks = reliable_checkpoint(node_ids.join(has_out, "id", "left").select(
+        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")))
     dangling = 1.0 / n * ranks.where(~F.col("has_out")).count()
     for _ in range(max_iter):
         contrib = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib, "id", "left").select(
+        new = reliable_checkpoint(ranks.join(contrib, "id", "left").select(
             "id", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old")).checkpoint(eager=True)
+            F.col("rank").alias("_old")))
         # One pass gives both the change and the next round's dangling mass.
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
                         F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()

@@ -32,7 +32,7 @@ from keytally.functions.keywords import clean_keywords, first_matched_keyword
 from keytally.functions.text import fold, lower_text, unicode_words
 from keytally.plans.exports import parsed_events
 from keytally.plans.labels import consensus
-from keytally.session import scratch_path
+from keytally.session import reliable_checkpoint, scratch_path
 from keytally.sources.feed import posts
 from keytally.sources.lines import read_table
 
@@ -139,7 +139,7 @@ def fit_sport_classifier(train: DataFrame) -> SportClassifier:
 def train_sport_classifier(spark: SparkSession, tables_dir: str, save: bool = True) -> Trained:
     """Fit on labelled posts with tweet_id % 5 != 0; report on the held-out fifth."""
     _, labelled = labelled_posts(spark, tables_dir)
-    labelled = labelled.checkpoint(eager=True)
+    labelled = reliable_checkpoint(labelled)
     held = F.pmod(F.col("tweet_id"), F.lit(5)) == F.lit(0)
     clf = fit_sport_classifier(labelled.where(~held))
     heldout = labelled.where(held)
@@ -208,8 +208,8 @@ def train_attack_type_classifier(spark: SparkSession, tables_dir: str, save: boo
     type there by two standard errors, the majority answer is used instead.
     """
     # Fitting, validating and reporting all read the parsed events: write them once.
-    ev = _event_features(parsed_events(spark, tables_dir)).where(
-        F.col("label").isin(*ATTACK_TYPES)).checkpoint(eager=True)
+    ev = reliable_checkpoint(_event_features(parsed_events(spark, tables_dir)).where(
+        F.col("label").isin(*ATTACK_TYPES)))
     slot = F.pmod(F.col("byte_offset"), F.lit(5))
     train, valid, heldout = ev.where(slot >= 2), ev.where(slot == 1), ev.where(slot == 0)
     model = _attack_pipeline().fit(train)

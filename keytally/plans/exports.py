@@ -16,6 +16,7 @@ from keytally.functions.text import lower_text, split_fields, strip_ws
 from keytally.functions.time import parse_utc
 from keytally.operators.keywords import count_by_keyword, order_by_keyword, tag_keywords
 from keytally.sources.csv_records import DEFAULT_CHUNK_BYTES, parse_records, rebuild_records
+from keytally.session import reliable_checkpoint
 from keytally.sources.lines import read_table
 
 TWEET_HEADER = ("id", "user_name", "user_location", "user_description", "user_created",
@@ -129,7 +130,7 @@ def write_parsed(typed: DataFrame, columns: list[str], table_path: str, quaranti
     The typed records are checkpointed once (to the folder named by
     ``spark.checkpoint.dir``) so both writes read the same parse.
     """
-    typed = typed.checkpoint(eager=True)
+    typed = reliable_checkpoint(typed)
     valid(typed, columns).write.mode(mode).parquet(table_path)
     quarantined(typed).write.mode(mode).parquet(quarantine_path)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without the setting gets a fresh temporary folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
@@ -66,13 +68,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def use_checkpoint_dir(spark: SparkSession, folder: str) -> str:
-    """Set ``spark.checkpoint.dir`` to ``folder`` unless the session already names one."""
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    """Use ``folder`` for checkpoints unless the session already names one.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts; a session
+    started without it gets ``folder`` as its context's checkpoint folder.
+    """
+    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
@@ -80,3 +85,15 @@ def use_checkpoint_dir(spark: SparkSession, folder: str) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and return it with its lineage cut.
+
+    Used where a result is read more than once (a table feeding both a
+    summary and a join, a training set, each round of an iterative
+    algorithm): later reads, and recovery after a lost executor, start from
+    the written data instead of recomputing the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.text import is_blank
+from keytally.session import reliable_checkpoint
 
 DEFAULT_CHUNK_BYTES = 64 * 1024 * 1024
 
@@ -103,8 +104,8 @@ def record_assignment(lines: DataFrame, header: str | None = None,
     for tag in ("F", "T"):
         ln = ln.withColumn(f"_ls{tag}", F.last(F.when(F.col(f"_start{tag}"), F.col("byte_offset")),
                                                 ignorenulls=True).over(upto))
-    ln = ln.select("file_name", "byte_offset", "_chunk", "_skip", "_inF", "_inT", "_endF", "_endT",
-                   "_lsF", "_lsT").checkpoint(eager=True)
+    ln = reliable_checkpoint(ln.select("file_name", "byte_offset", "_chunk", "_skip", "_inF", "_inT",
+                                       "_endF", "_endT", "_lsF", "_lsT"))
 
     chunks = ln.groupBy("file_name", "_chunk").agg(F.max_by(
         F.struct("_endF", "_endT", "_lsF", "_lsT"), F.col("byte_offset")).alias("_last"))
