@@ -16,30 +16,55 @@ from pyspark.sql import functions as F
 from keytally.session import reliable_checkpoint
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, without self loops or repeats."""
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return both.where(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of each node to the smallest node of its closed neighbourhood."""
+    low = edges.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    out = edges.where(F.col("dst") > F.col("src")).join(low, "src").select(
+        F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return _undirected(out)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them.
+
+    Every edge is handled from its larger end, so edges to larger neighbours
+    need no step of their own.
+    """
+    smaller = edges.where(F.col("dst") < F.col("src"))
+    low = smaller.groupBy("src").agg(F.min("dst").alias("m"))
+    out = smaller.join(low, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
+        low.select("src", F.col("m").alias("dst")))
+    return _undirected(out)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes``: column ``id``.  ``edges``: columns ``src``, ``dst`` (treated as
-    undirected).  Returns ``id, component``.  Min-label propagation: each
-    round a node takes the smallest label among itself and its neighbours,
-    until no label changes.
+    undirected).  Returns ``id, component``.  Alternating large-star and
+    small-star rounds (Kiveris et al., 2014) turn every component into a
+    star around its smallest node in O(log^2 n) rounds, independent of the
+    component's diameter; no step gathers a node's neighbours into one list.
     """
-    both = reliable_checkpoint(edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("label")).distinct())
+    current = reliable_checkpoint(_undirected(edges))
     for _ in range(max_iter):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("label").alias("offer"))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"))
-        updated = reliable_checkpoint(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
+        after_large = reliable_checkpoint(_large_star(current))
+        after_small = reliable_checkpoint(_small_star(after_large))
+        changed = after_small.exceptAll(current).limit(1).count() + current.exceptAll(after_small).limit(1).count()
+        current = after_small
         if changed == 0:
             break
-    return labels.select("id", F.col("label").alias("component"))
+    # Converged: every edge joins a node to its component's smallest node.
+    link = current.groupBy("src").agg(F.min("dst").alias("m"))
+    ids = nodes.select("id").distinct()
+    labelled = ids.join(link, ids["id"] == link["src"], "left")
+    return labelled.select("id", F.least(F.col("id"), F.coalesce("m", F.col("id"))).alias("component"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,

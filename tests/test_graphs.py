@@ -74,3 +74,34 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
     assert set(got) == set(ids)
     assert max(abs(got[k] - r[ix[k]]) for k in ids) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_components_on_long_chains(spark):
+    import random
+    from keytally.operators.graph import connected_components
+    rnd = random.Random(11)
+    labels = [f"n{i:04d}" for i in range(400)]
+    rnd.shuffle(labels)
+    edges = []
+    # A 150-node path (diameter 149), a 100-node path closed into a ring,
+    # a random tree of 100 nodes, and 50 isolated nodes.
+    edges += [(labels[i], labels[i + 1]) for i in range(149)]
+    edges += [(labels[150 + i], labels[150 + (i + 1) % 100]) for i in range(100)]
+    edges += [(labels[250 + i], labels[250 + rnd.randrange(i)]) for i in range(1, 100)]
+    nodes = spark.createDataFrame([(x,) for x in labels], "id string")
+    e = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.id: r.component for r in connected_components(nodes, e).collect()}
+    parent = {x: x for x in labels}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for x in labels:
+        groups.setdefault(find(x), []).append(x)
+    expected = {x: min(groups[find(x)]) for x in labels}
+    assert got == expected
