@@ -54,10 +54,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     """
     current = reliable_checkpoint(_undirected(edges))
     for _ in range(max_iter):
-        after_large = reliable_checkpoint(_large_star(current))
-        after_small = reliable_checkpoint(_small_star(after_large))
-        changed = after_small.exceptAll(current).limit(1).count() + current.exceptAll(after_small).limit(1).count()
-        current = after_small
+        after = reliable_checkpoint(_small_star(_large_star(current)))
+        # Converged when the round changed no edge (both are sets of distinct pairs).
+        a, b = current.alias("a"), after.alias("b")
+        diff = a.join(b, (F.col("a.src") == F.col("b.src")) & (F.col("a.dst") == F.col("b.dst")), "full_outer")
+        changed = diff.where(F.col("a.src").isNull() | F.col("b.src").isNull()).limit(1).count()
+        current = after
         if changed == 0:
             break
     # Converged: every edge joins a node to its component's smallest node.

@@ -88,12 +88,16 @@ def scratch_path(spark: SparkSession, job: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder now and return it with its lineage cut.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a result is read more than once (a table feeding both a
     summary and a join, a training set, each round of an iterative
     algorithm): later reads, and recovery after a lost executor, start from
-    the written data instead of recomputing the plan.
+    the written table instead of recomputing the plan, and lineage stays
+    short.  A Parquet table is written in one pass (an eager RDD checkpoint
+    of an unpersisted plan computes it twice) and later reads are columnar.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
