@@ -241,3 +241,16 @@ def train_attack_type_classifier(spark: SparkSession, tables_dir: str, save: boo
 def attack_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(file_name, byte_offset, attack_type, score) for held-out security events."""
     return train_attack_type_classifier(spark, tables_dir).heldout
+
+
+def run_sport_classifier_scoring(spark: SparkSession, tables_dir: str, table_path: str) -> Trained:
+    """Train on labelled posts, save the model, and write every post's sport as a table.
+
+    Returns the training outcome (model path, held-out accuracy next to the
+    substring rule's).
+    """
+    trained = train_sport_classifier(spark, tables_dir)
+    all_posts, _ = labelled_posts(spark, tables_dir)
+    scored = trained.classifier.predict(all_posts.withColumn("label", F.lit(None).cast("string")), ["tweet_id"])
+    scored.write.mode("errorifexists").parquet(table_path)
+    return trained

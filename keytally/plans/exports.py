@@ -184,3 +184,15 @@ def attack_type_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     types = records.where(F.col("valid_width")).select(
         F.when(folded != F.lit(""), folded).alias("attack_type"))
     return types.groupBy("attack_type").agg(F.count(F.lit(1)).alias("n_events"))
+
+
+def run_tweet_export_parse(spark: SparkSession, lines: DataFrame, table_path: str,
+                           quarantine_path: str) -> None:
+    """Parse tweet export lines into a typed table plus a quarantine of failed records."""
+    write_parsed(tweet_records(lines), TWEET_COLUMNS, table_path, quarantine_path)
+
+
+def run_attack_log_parse(spark: SparkSession, lines: DataFrame, table_path: str,
+                         quarantine_path: str) -> None:
+    """Parse security-event export lines into a typed table plus a quarantine of failed records."""
+    write_parsed(attack_records(lines), ATTACK_COLUMNS, table_path, quarantine_path)

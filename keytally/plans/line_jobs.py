@@ -320,3 +320,8 @@ def dictionary_count_by_substring_join(spark: SparkSession, tables_dir: str) ->
     return count_dictionary_lines(read_table(spark, tables_dir, "tweet_lines"),
                                   read_table(spark, tables_dir, "keyword_dictionary"),
                                   literal_limit=0, broadcast_limit=0)
+
+
+def run_normalized_record_text(spark: SparkSession, tables_dir: str, table_path: str) -> None:
+    """Write the cleaned text of every usable tweet export line as a Parquet table."""
+    normalized_record_text(spark, tables_dir).write.mode("errorifexists").parquet(table_path)
