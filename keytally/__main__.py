@@ -3,6 +3,7 @@
     python -m keytally keyword-count --text-index 10 [--delimiter ,] [--keywords a,b] INPUT OUTPUT
     python -m keytally dictionary-count --text-index 10 --dictionary TABLE INPUT OUTPUT
     python -m keytally word-count [--files N] INPUT OUTPUT
+    python -m keytally csv-count [--text-index 10] INPUT OUTPUT   (quote-aware, tweet export header)
 
 Run it with ``spark-submit`` on a cluster, or plain ``python`` for a local
 session.  Arguments are checked before any data is read; an existing OUTPUT
@@ -30,7 +31,9 @@ def _parser() -> argparse.ArgumentParser:
     dc.add_argument("--dictionary", required=True, help="Parquet table with keyword and active columns")
     wc = sub.add_parser("word-count", help="occurrences of each whitespace-separated token")
     wc.add_argument("--files", type=int, default=1, help="number of sorted part files to write")
-    for s in (kc, dc, wc):
+    cc = sub.add_parser("csv-count", help="quote-aware keyword count over CSV tweet exports")
+    cc.add_argument("--text-index", type=int, default=10)
+    for s in (kc, dc, wc, cc):
         s.add_argument("input")
         s.add_argument("output")
     return p
@@ -48,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
         dictionary = spark.read.parquet(args.dictionary)
         line_jobs.run_dictionary_keyword_count_job(spark, args.input, dictionary, args.output,
                                                    args.text_index, args.delimiter)
+    elif args.job == "csv-count":
+        from keytally.plans.exports import run_csv_keyword_count_job
+        run_csv_keyword_count_job(spark, args.input, args.output, text_index=args.text_index)
     else:
         line_jobs.run_word_count_job(spark, args.input, args.output, args.files)
     return 0

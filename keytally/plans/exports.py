@@ -17,7 +17,8 @@ from keytally.functions.time import parse_utc
 from keytally.operators.keywords import count_by_keyword, order_by_keyword, tag_keywords
 from keytally.sources.csv_records import DEFAULT_CHUNK_BYTES, parse_records, rebuild_records
 from keytally.session import reliable_checkpoint
-from keytally.sources.lines import read_table
+from keytally.sources.lines import read_export_lines, read_table
+from keytally.sources.reports import path_exists, write_tsv_report
 
 TWEET_HEADER = ("id", "user_name", "user_location", "user_description", "user_created",
                 "user_followers", "user_friends", "user_favourites", "user_verified", "date",
@@ -154,13 +155,36 @@ def attack_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_events(spark, tables_dir)
 
 
+def count_keyword_records(records: DataFrame, header=TWEET_HEADER, text_index: int = 10,
+                          keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """(keyword, n_records) over rebuilt records with exactly the header's width."""
+    parsed = parse_records(records, header)
+    text = parsed.where(F.col("valid_width")).select(
+        F.lower(strip_ws(F.col("fields")[text_index])).alias("text"))
+    return order_by_keyword(count_by_keyword(tag_keywords(text, keywords)))
+
+
 def csv_keyword_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote-aware keyword count over tweet records with exactly 16 fields."""
     lines = read_table(spark, tables_dir, "tweet_lines")
-    records = parse_records(rebuild_records(lines, ",".join(TWEET_HEADER)), TWEET_HEADER)
-    text = records.where(F.col("valid_width")).select(
-        F.lower(strip_ws(F.col("fields")[10])).alias("text"))
-    return order_by_keyword(count_by_keyword(tag_keywords(text, DEFAULT_KEYWORDS)))
+    return count_keyword_records(rebuild_records(lines, ",".join(TWEET_HEADER)))
+
+
+def run_csv_keyword_count_job(spark: SparkSession, input_path: str, output_path: str,
+                              header=TWEET_HEADER, text_index: int = 10,
+                              keywords=DEFAULT_KEYWORDS) -> None:
+    """Quote-aware keyword count over CSV export files, written as a sorted TSV report.
+
+    Records are rebuilt from the files' lines (quoted commas and line breaks
+    handled); header and blank lines are skipped and only records with one
+    field per header column count.
+    """
+    if path_exists(spark, output_path):
+        raise FileExistsError(f"output path already exists: {output_path}")
+    lines = read_export_lines(spark, input_path)
+    records = rebuild_records(lines, ",".join(header), order_col="line_id", chunk_col="split_start")
+    counts = count_keyword_records(records, header, text_index, keywords)
+    write_tsv_report(counts, output_path, order_by=["keyword"])
 
 
 def split_divergence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

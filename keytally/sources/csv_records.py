@@ -67,18 +67,22 @@ def _xor(a: Column, b: Column) -> Column:
 
 
 def record_assignment(lines: DataFrame, header: str | None = None,
-                      chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Map every line that belongs to a record to the offset of the record's first line.
-
-    Returns ``file_name, byte_offset, record_offset`` (one row per distinct
-    line; blank and header lines between records are left out).  Only
-    offsets and two regex flags per line are shuffled here, never the text;
-    the narrow per-line result is checkpointed once because both the chunk
+                      chunk_bytes: int = DEFAULT_CHUNK_BYTES, order_col: str = "byte_offset",
+                      chunk_col: str | None = None) -> DataFrame:
+    """Map every line that belongs to a record to the position of the record's first line.
+
+    ``order_col`` orders the lines of a file (a byte offset, or any key that
+    sorts like one); lines are cut into chunks by ``chunk_col`` when given
+    (ordered within a file), else by ``order_col // chunk_bytes``.  Returns
+    ``file_name, <order_col>, record_offset`` (one row per distinct line;
+    blank and header lines between records are left out).  Only positions
+    and two regex flags per line are shuffled here, never the text; the
+    narrow per-line result is checkpointed once because both the chunk
     summary and the final assignment read it.
     """
+    chunk = F.col(chunk_col) if chunk_col else F.floor(F.col(order_col) / F.lit(chunk_bytes))
     ln = lines.select(
-        "file_name", "byte_offset",
-        F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).alias("_chunk"),
+        "file_name", F.col(order_col).alias("byte_offset"), chunk.alias("_chunk"),
         F.col("value").rlike(ENDS_INSIDE_FROM_OUTSIDE).alias("_a"),
         F.col("value").rlike(ENDS_INSIDE_FROM_INSIDE).alias("_b"),
         _skip_expr(header).alias("_skip"))
@@ -130,7 +134,8 @@ def record_assignment(lines: DataFrame, header: str | None = None,
     inside = F.when(cin, F.col("_inT")).otherwise(F.col("_inF"))
     last_start = F.when(cin, F.col("_lsT")).otherwise(F.col("_lsF"))
     j = j.where(inside | ~F.col("_skip"))
-    return j.select("file_name", "byte_offset", F.coalesce(last_start, F.col("_carry")).alias("record_offset"))
+    return j.select("file_name", F.col("byte_offset").alias(order_col),
+                    F.coalesce(last_start, F.col("_carry")).alias("record_offset"))
 
 
 def _skip_expr(header: str | None) -> Column:
@@ -141,22 +146,24 @@ def _skip_expr(header: str | None) -> Column:
 
 
 def rebuild_records(lines: DataFrame, header: str | None = None,
-                    chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+                    chunk_bytes: int = DEFAULT_CHUNK_BYTES, order_col: str = "byte_offset",
+                    chunk_col: str | None = None) -> DataFrame:
     """Whole CSV records: ``file_name, byte_offset, record, first_line, n_lines``.
 
     ``byte_offset`` is that of the record's first line, ``record`` its text
     with inner line ends as line feeds, and ``first_line`` the first
     physical line alone.  The line text is attached to the narrow record
     assignment by one join and gathered per record by one grouping; copies of
-    a line collapse there.
+    a line collapse there.  With another ``order_col`` the record position
+    column carries that name (see :func:`record_assignment`).
     """
-    assign = record_assignment(lines, header, chunk_bytes)
-    text = lines.select("file_name", "byte_offset", "value")
-    tagged = text.join(assign, ["file_name", "byte_offset"], "inner")
+    assign = record_assignment(lines, header, chunk_bytes, order_col, chunk_col)
+    text = lines.select("file_name", order_col, "value")
+    tagged = text.join(assign, ["file_name", order_col], "inner")
     grouped = tagged.groupBy("file_name", "record_offset").agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("byte_offset", "value")))).alias("_parts"))
+        F.array_sort(F.array_distinct(F.collect_list(F.struct(order_col, "value")))).alias("_parts"))
     return grouped.select(
-        "file_name", F.col("record_offset").alias("byte_offset"),
+        "file_name", F.col("record_offset").alias(order_col),
         F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("record"),
         F.col("_parts")[0]["value"].alias("first_line"), F.size("_parts").alias("n_lines"))
 

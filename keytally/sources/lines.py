@@ -26,3 +26,20 @@ def read_text_lines(spark: SparkSession, path: str | list[str], with_file: bool
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_export_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of delimited export files with what a quote-aware rebuild needs to order them.
+
+    Columns: ``file_name``, ``split_start`` (byte where the line's input split
+    starts), ``line_id`` (increasing with the line's position inside its
+    split, unique over the read) and ``value``.  Ordering a file's lines by
+    (split_start, line_id) is ordering them by byte offset: a line belongs to
+    the split where it starts, and a split is read front to back.  Pass
+    ``order_col="line_id", chunk_col="split_start"`` to the CSV rebuild.
+    """
+    raw = spark.read.text(path)
+    return raw.select(F.input_file_name().alias("file_name"),
+                      F.input_file_block_start().alias("split_start"),
+                      F.monotonically_increasing_id().alias("line_id"),
+                      F.make_valid_utf8("value").alias("value"))

@@ -93,3 +93,35 @@ def test_attack_time_formats(spark):
     assert str(out[100].event_time) == "2021-08-01 10:00:00"
     assert str(out[200].event_time) == "2021-08-01 11:00:00"
     assert out[300].reason == "cannot convert event_time"
+
+
+def test_file_job_matches_table_rebuild(spark, small_dir, tmp_out):
+    """Real CSV files: write each export file's lines in offset order, split into
+    small input splits, and count quote-aware; equal to the table-based count."""
+    import glob
+    import os
+
+    from keytally.plans.exports import csv_keyword_count, run_csv_keyword_count_job
+    lines = spark.read.parquet(f"{small_dir}/tweet_lines.parquet").dropDuplicates(["file_name", "byte_offset"])
+    src = os.path.join(tmp_out, "files")
+    os.makedirs(src)
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.byte_offset, r.value))
+    for i, (name, rows) in enumerate(sorted(by_file.items())):
+        with open(os.path.join(src, f"export_{i}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write("".join(v + "\n" for _, v in sorted(rows)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        out = os.path.join(tmp_out, "out")
+        run_csv_keyword_count_job(spark, src, out)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {}
+    for p in glob.glob(os.path.join(out, "part-*")):
+        for line in open(p, encoding="utf-8").read().splitlines():
+            k, n = line.split("\t")
+            got[k] = int(n)
+    expected = {r.keyword: r.n_records for r in csv_keyword_count(spark, small_dir).collect()}
+    assert got == expected
