@@ -125,3 +125,64 @@ def test_file_job_matches_table_rebuild(spark, small_dir, tmp_out):
             got[k] = int(n)
     expected = {r.keyword: r.n_records for r in csv_keyword_count(spark, small_dir).collect()}
     assert got == expected
+
+
+def _py_tweet(fields):
+    """Plain-Python typed conversion of one 16-field tweet record (None when it fails)."""
+    import datetime as dt
+    import re
+    vals = [f if f != "" else None for f in fields]
+
+    def integer(v):
+        if v is None:
+            return True, None
+        if not re.fullmatch(r"-?[0-9]+", v) or not -2 ** 63 <= int(v) < 2 ** 63:
+            return False, None
+        return True, int(v)
+
+    def boolean(v):
+        return (v in (None, "True", "False")), {"True": True, "False": False}.get(v)
+
+    def stamp(v):
+        if v is None:
+            return True, None
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", v):
+            return False, None
+        try:
+            return True, dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return False, None
+    conv = {0: integer, 4: stamp, 5: integer, 6: integer, 7: integer, 8: boolean, 9: stamp,
+            13: integer, 14: integer, 15: boolean}
+    out = []
+    for i, v in enumerate(vals):
+        if i == 11:
+            out.append(re.findall(r"'([^']*)'", v) if v is not None and v.strip(" \t\r\n") else [])
+        elif i in conv:
+            ok, x = conv[i](v)
+            if not ok:
+                return None
+            out.append(x)
+        else:
+            out.append(v)
+    return out
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_typed_tweets_match_python(spark, small_dir, odd_dir, which):
+    tables = small_dir if which == "small" else odd_dir
+    lines = spark.read.parquet(f"{tables}/tweet_lines.parquet")
+    rows = [tuple(r) for r in lines.select("file_name", "byte_offset", "value").collect()]
+    expected = {}
+    for key, (fields, _) in read_table_rows(rows, ",".join(TWEET_HEADER)).items():
+        typed = _py_tweet(fields) if len(fields) == 16 else None
+        if typed is not None:
+            expected[key] = typed
+    got = {}
+    for r in tweet_records(lines).where("reason IS NULL").collect():
+        d = r.asDict()
+        got[(d["file_name"], d["byte_offset"])] = [d[c] for c in (
+            "tweet_id", "user_name", "user_location", "user_description", "user_created", "user_followers",
+            "user_friends", "user_favourites", "user_verified", "posted_at", "text", "hashtags", "source",
+            "retweets", "favorites", "is_retweet")]
+    assert got == expected
