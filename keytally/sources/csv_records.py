@@ -42,7 +42,7 @@ DEFAULT_CHUNK_BYTES = 64 * 1024 * 1024
 
 # Content of a quoted field: any non-quote, a doubled quote, or a lone quote
 # that is not followed by a comma, a quote or the end (it stays literal).
-_QC = r'(?:[^"]|""|"(?![",]|\z))*+'
+_QC = r'(?:[^"]++|""|"(?![",]|\z))*+'
 # Zero or more complete fields with their commas, then a quoted field still
 # open at the end of the text.
 _OPEN_TAIL = r'(?:(?:"' + _QC + r'"|[^,"][^,]*+)?,)*+"' + _QC + r'\z'
