@@ -12,7 +12,7 @@ def test_keyword_count_cli(spark, tmp_out):
     src = os.path.join(tmp_out, "in")
     os.makedirs(src)
     with open(os.path.join(src, "a.csv"), "w") as f:
-        f.write("1,unboxing day\n2,Cycling\n")
+        f.write("1,unboxing day\n2,Cycling\n")  # made-up export lines
     out = os.path.join(tmp_out, "out")
     assert main(["keyword-count", "--text-index", "1", src, out]) == 0
     text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(out, "part-*"))))

@@ -69,6 +69,7 @@ def test_tables_match_brute_force(spark, small_dir, odd_dir, table, header, whic
 
 
 def test_typed_parse_and_quarantine(spark):
+    # Made-up export records: one valid, one with a bad boolean, one too short.
     head = ",".join(TWEET_HEADER)
     good = ('1,u,,d,2020-01-02 03:04:05,5,6,7,True,2021-08-01 10:00:00,"Hi, all",'
             "\"['A', 'b']\",src,1,2,False")
@@ -84,6 +85,7 @@ def test_typed_parse_and_quarantine(spark):
 
 
 def test_attack_time_formats(spark):
+    # Made-up security events in both time formats and one unparseable date.
     head = ",".join(ATTACK_HEADER)
     base = "{t},10.0.0.1,10.0.0.2,1,2,TCP,60,HTTP,p,1.5,DDoS,sig,Blocked,High,dev,seg,fw"
     rows = [("f", 0, head), ("f", 100, base.format(t="2021-08-01 10:00:00")),

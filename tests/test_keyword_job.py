@@ -66,6 +66,7 @@ def test_semantic_case(spark, tmp_out, case):
 
 
 def test_report_bytes_sorted_by_keyword(spark, tmp_out):
+    # Made-up export lines from the documented shape.
     src = os.path.join(tmp_out, "in")
     _write(src, "a.csv", "a,b,c,d,e,f,g,h,i,j,Swimming final,boxing\na,b,c,d,e,f,g,h,i,j,swimming and CYCLING".encode())
     out = os.path.join(tmp_out, "out")

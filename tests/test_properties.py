@@ -9,7 +9,7 @@ from keytally import DEFAULT_KEYWORDS
 from keytally.plans.line_jobs import count_keyword_lines
 
 WS = "".join(chr(c) for c in range(0x21))
-# Fragments that make keywords appear, break, change case or hide in words.
+# Made-up fragments that make keywords appear, break, change case or hide in words.
 PIECES = ["boxing", "BOXING", "unboxing", "swim", "ming", "cycling", "Foot", "ball", "shooting",
           "badminton", "basketball", ",", ",,", " ", "\t", "\u00a0", "\u0130", "\u212a", "x", "\"", ""]
 

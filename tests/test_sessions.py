@@ -26,6 +26,7 @@ def _brute(events, gap):
 
 
 def _events():
+    """Made-up event times: gaps around the 30-minute limit, one busy key."""
     rnd = random.Random(7)
     base = dt.datetime(2021, 7, 16)
     events = []
