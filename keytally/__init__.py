@@ -20,7 +20,7 @@ Sub-packages:
 """
 
 DEFAULT_KEYWORDS = (
-    # The seven sport keywords of the original keyword count job, in its order.
+    # The seven default sport keywords of the keyword count job, in their order.
     "shooting", "swimming", "badminton", "basketball", "boxing", "cycling", "football",
 )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters U+0000 to U+0020: what the original job treats as blank when
+# The characters U+0000 to U+0020: what the keyword count job treats as blank when
 # it trims a line or a field (space and every control character below it).
 WS_CHARS = "".join(chr(code) for code in range(0x21))
 
