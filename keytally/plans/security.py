@@ -7,11 +7,11 @@ each address's time line into chunks (see ``keytally.operators.sessions``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.text import fold
-from keytally.functions.time import utc_floor, utc_hour
+from keytally.functions.time import utc_day, utc_floor, utc_hour
 from keytally.operators.sessions import assign_sessions
 from keytally.operators.topk import top_k_per_group
 from keytally.plans.exports import parsed_events
@@ -85,3 +85,29 @@ def blocked_share_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = ev.groupBy(fold("attack_type").alias("attack_type")).agg(
         F.count(_one()).alias("n_events"), F.count(F.when(blocked, _one())).alias("n_blocked"))
     return agg.withColumn("blocked_share", (F.col("n_blocked") / F.col("n_events")).cast("double"))
+
+
+def attack_type_daily_trend(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """(day, attack_type, n_events, mean_7d): events per UTC day and folded type, with a trailing mean.
+
+    Days run without gaps from the first to the last event day; a type with
+    no events on a day counts 0 there.  ``mean_7d`` is the mean daily count
+    over that day and the six before it (days before the first count 0), so
+    a campaign shows as a rise above the type's recent level.
+    """
+    ev = parsed_events(spark, tables_dir).where(F.col("event_time").isNotNull()).select(
+        utc_day("event_time").alias("day"), fold("attack_type").alias("attack_type"))
+    daily = ev.groupBy("day", "attack_type").agg(F.count(_one()).alias("n_events"))
+    # The first and last event day are two scalars, read once.
+    lo, hi = daily.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
+        return daily.withColumn("mean_7d", F.lit(None).cast("double"))
+    # Every type gets every day of the span (a generator per type row).
+    grid = daily.select("attack_type").distinct().select(
+        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"), "attack_type")
+    d = daily.alias("d")
+    dense = grid.alias("g").join(
+        d, (F.col("g.day") == F.col("d.day")) & F.col("g.attack_type").eqNullSafe(F.col("d.attack_type")), "left"
+    ).select("g.day", "g.attack_type", F.coalesce("d.n_events", F.lit(0)).cast("bigint").alias("n_events"))
+    w = Window.partitionBy("attack_type").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    return dense.withColumn("mean_7d", (F.sum("n_events").over(w) / F.lit(float(days))).cast("double"))

@@ -103,3 +103,25 @@ def test_security_approximations(spark, odd_dir):
         if scores[r.attack_type]:
             assert _rank_ok(scores[r.attack_type], 0.5, r.p50)
             assert _rank_ok(scores[r.attack_type], 0.95, r.p95)
+
+
+def test_attack_type_daily_trend_matches_python(spark, odd_dir):
+    import datetime as dt
+    ws = "".join(chr(c) for c in range(0x21))
+    ev = parsed_events(spark, odd_dir).where("event_time IS NOT NULL").select("event_time", "attack_type").collect()
+    counts = collections.Counter()
+    for e in ev:
+        t = (e.attack_type or "").strip(ws).lower() or None
+        counts[(e.event_time.date(), t)] += 1
+    days = [d for d, _ in counts]
+    lo, hi = min(days), max(days)
+    span = [lo + dt.timedelta(n) for n in range((hi - lo).days + 1)]
+    types = {t for _, t in counts}
+    expected = {}
+    for t in types:
+        for i, d in enumerate(span):
+            window = span[max(0, i - 6): i + 1]
+            expected[(d, t)] = (counts[(d, t)], round(sum(counts[(x, t)] for x in window) / 7.0, 9))
+    got = {(r.day, r.attack_type): (r.n_events, round(r.mean_7d, 9))
+           for r in security.attack_type_daily_trend(spark, odd_dir).collect()}
+    assert got == expected
