@@ -30,3 +30,17 @@ def test_normalized_text_table(spark, small_dir, tmp_out):
     path = os.path.join(tmp_out, "text")
     line_jobs.run_normalized_record_text(spark, small_dir, path)
     assert spark.read.parquet(path).count() == line_jobs.normalized_record_text(spark, small_dir).count()
+
+
+def test_security_reports_from_written_events(spark, small_dir, tmp_out):
+    """Parse once, write the events table, run a report from it: same as from the raw lines."""
+    from compare import rows_of
+    from keytally.plans import security
+    lines = spark.read.parquet(f"{small_dir}/attack_log_lines.parquet")
+    table = os.path.join(tmp_out, "events")
+    exports.run_attack_log_parse(spark, lines, table, os.path.join(tmp_out, "quarantine"))
+    events = spark.read.parquet(table)
+    for name in ("top_source_ips", "attack_sessions", "severity_protocol_crosstab"):
+        from_table = getattr(security, f"{name}_from_events")(events)
+        from_lines = getattr(security, name)(spark, small_dir)
+        assert rows_of(from_table.collect()) == rows_of(from_lines.collect())
