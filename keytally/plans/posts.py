@@ -1,7 +1,8 @@
 """Reports over the posts of the tweet delivery feed.
 
 Every report starts from :func:`keytally.sources.feed.posts` (one post row per
-tweet) and, for keyword reports, tags each post with the default keywords its
+tweet; ``<report>_from_posts`` takes that table, so a pipeline can write the
+posts once and run every report from them) and, for keyword reports, tags each post with the default keywords its
 lower-cased text contains.  Counts are grouped with partial aggregation, and
 per-group rankings use a window with a partial group limit, so hot keys (a
 bot account, a viral tweet) never pile up in one task.
@@ -49,15 +50,20 @@ def folded_items(col: str) -> F.Column:
 # Keyword reports
 
 
-def daily_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_keyword_counts_from_posts(post_table: DataFrame) -> DataFrame:
     """(day, keyword, n_posts): posts mentioning each keyword per UTC posting day."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("posted_at", "text"))
+    kp = keyword_posts(post_table.select("posted_at", "text"))
     return kp.groupBy(utc_day("posted_at").alias("day"), "keyword").agg(F.count(_one()).alias("n_posts"))
 
 
-def keyword_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, keyword, n_posts): posts mentioning each keyword per UTC posting day."""
+    return daily_keyword_counts_from_posts(feed_posts(spark, tables_dir))
+
+
+def keyword_rolling_7day_from_posts(post_table: DataFrame) -> DataFrame:
     """(day, keyword, n_posts, n_posts_7d) over every day of the span, zeros included."""
-    post_rows = feed_posts(spark, tables_dir).select("posted_at", "text")
+    post_rows = post_table.select("posted_at", "text")
     daily = keyword_posts(post_rows).groupBy(utc_day("posted_at").alias("day"), "keyword").agg(
         F.count(_one()).alias("n_posts")).where(F.col("day").isNotNull())
     span = post_rows.agg(F.min(utc_day("posted_at")).alias("lo"), F.max(utc_day("posted_at")).alias("hi"))
@@ -72,6 +78,11 @@ def keyword_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense.withColumn("n_posts_7d", F.sum("n_posts").over(w).cast("bigint"))
 
 
+def keyword_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, keyword, n_posts, n_posts_7d) over every day of the span, zeros included."""
+    return keyword_rolling_7day_from_posts(feed_posts(spark, tables_dir))
+
+
 def keyword_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(day, keyword, n_posts, rank): keywords ranked per day, dense ranks."""
     daily = daily_keyword_counts(spark, tables_dir)
@@ -79,23 +90,33 @@ def keyword_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
 
-def keyword_first_mention(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_first_mention_from_posts(post_table: DataFrame) -> DataFrame:
     """(keyword, tweet_id, author_id, posted_at, text): earliest post per keyword."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("tweet_id", "author_id", "posted_at", "text"))
+    kp = keyword_posts(post_table.select("tweet_id", "author_id", "posted_at", "text"))
     kp = kp.where(F.col("posted_at").isNotNull())
     first = first_per_group(kp, ["keyword"], [F.col("posted_at").asc(), F.col("tweet_id").asc()])
     return first.select("keyword", "tweet_id", "author_id", "posted_at", "text")
 
 
-def keyword_counts_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_first_mention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(keyword, tweet_id, author_id, posted_at, text): earliest post per keyword."""
+    return keyword_first_mention_from_posts(feed_posts(spark, tables_dir))
+
+
+def keyword_counts_by_lang_from_posts(post_table: DataFrame) -> DataFrame:
     """(lang, keyword, n_posts) with language tags stripped and lower-cased."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("lang", "text"))
+    kp = keyword_posts(post_table.select("lang", "text"))
     return kp.groupBy(F.lower(strip_ws("lang")).alias("lang"), "keyword").agg(F.count(_one()).alias("n_posts"))
 
 
-def keyword_counts_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_counts_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(lang, keyword, n_posts) with language tags stripped and lower-cased."""
+    return keyword_counts_by_lang_from_posts(feed_posts(spark, tables_dir))
+
+
+def keyword_counts_rollup_from_posts(post_table: DataFrame) -> DataFrame:
     """Posts per keyword, day and language as one rollup with a ``level`` per grouping."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("posted_at", "lang", "text"))
+    kp = keyword_posts(post_table.select("posted_at", "lang", "text"))
     kp = kp.select("keyword", utc_day("posted_at").alias("day"), F.lower("lang").alias("lang"))
     rolled = kp.rollup("keyword", "day", "lang").agg(
         F.count(_one()).alias("n_posts"),
@@ -103,57 +124,94 @@ def keyword_counts_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolled.select("keyword", "day", "lang", "level", "n_posts")
 
 
-def top_authors_per_keyword(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def keyword_counts_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per keyword, day and language as one rollup with a ``level`` per grouping."""
+    return keyword_counts_rollup_from_posts(feed_posts(spark, tables_dir))
+
+
+def top_authors_per_keyword_from_posts(post_table: DataFrame, k: int = 5) -> DataFrame:
     """(keyword, rank, author_id, n_posts): the k accounts posting most per keyword."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("author_id", "text"))
+    kp = keyword_posts(post_table.select("author_id", "text"))
     counts = kp.groupBy("keyword", "author_id").agg(F.count(_one()).alias("n_posts"))
     top = top_k_per_group(counts, ["keyword"], [F.col("n_posts").desc(), F.col("author_id").asc()], k)
     return top.select("keyword", F.col("rank").cast("int"), "author_id", "n_posts")
 
 
-def distinct_authors_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_authors_per_keyword(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """(keyword, rank, author_id, n_posts): the k accounts posting most per keyword."""
+    return top_authors_per_keyword_from_posts(feed_posts(spark, tables_dir), k)
+
+
+def distinct_authors_per_keyword_from_posts(post_table: DataFrame) -> DataFrame:
     """(keyword, n_authors, n_posts): exact distinct accounts per keyword."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("author_id", "text"))
+    kp = keyword_posts(post_table.select("author_id", "text"))
     return kp.groupBy("keyword").agg(F.countDistinct("author_id").alias("n_authors"),
                                      F.count(_one()).alias("n_posts"))
 
 
-def approx_distinct_authors_per_keyword(spark: SparkSession, tables_dir: str,
+def distinct_authors_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(keyword, n_authors, n_posts): exact distinct accounts per keyword."""
+    return distinct_authors_per_keyword_from_posts(feed_posts(spark, tables_dir))
+
+
+def approx_distinct_authors_per_keyword_from_posts(post_table: DataFrame,
                                         rsd: float = 0.01) -> DataFrame:
     """(keyword, n_posts, n_authors_est) with a HyperLogLog++ estimate of distinct authors."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("author_id", "text"))
+    kp = keyword_posts(post_table.select("author_id", "text"))
     return kp.groupBy("keyword").agg(
         F.count(_one()).alias("n_posts"),
         F.greatest(F.approx_count_distinct("author_id", rsd), F.lit(1)).cast("bigint").alias("n_authors_est"))
 
 
-def keyword_text_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_distinct_authors_per_keyword(spark: SparkSession, tables_dir: str,
+                                        rsd: float = 0.01) -> DataFrame:
+    """(keyword, n_posts, n_authors_est) with a HyperLogLog++ estimate of distinct authors."""
+    return approx_distinct_authors_per_keyword_from_posts(feed_posts(spark, tables_dir), rsd)
+
+
+def keyword_text_length_stats_from_posts(post_table: DataFrame) -> DataFrame:
     """(keyword, n_posts, min_len, max_len, avg_len) in Unicode code points."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("text"))
+    kp = keyword_posts(post_table.select("text"))
     n = F.char_length("text")
     return kp.groupBy("keyword").agg(
         F.count(_one()).alias("n_posts"), F.min(n).cast("bigint").alias("min_len"),
         F.max(n).cast("bigint").alias("max_len"), F.avg(n).cast("double").alias("avg_len"))
 
 
-def approx_text_length_quantiles(spark: SparkSession, tables_dir: str,
+def keyword_text_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(keyword, n_posts, min_len, max_len, avg_len) in Unicode code points."""
+    return keyword_text_length_stats_from_posts(feed_posts(spark, tables_dir))
+
+
+def approx_text_length_quantiles_from_posts(post_table: DataFrame,
                                  accuracy: int = 10_000) -> DataFrame:
     """(keyword, n_posts, p50, p90, p99) of text length, from mergeable quantile sketches."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("text"))
+    kp = keyword_posts(post_table.select("text"))
     q = F.percentile_approx(F.char_length("text"), [0.5, 0.9, 0.99], accuracy)
     agg = kp.groupBy("keyword").agg(F.count(_one()).alias("n_posts"), q.alias("q"))
     return agg.select("keyword", "n_posts", *[F.col("q")[i].cast("bigint").alias(name)
                                               for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-def retweet_share_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_text_length_quantiles(spark: SparkSession, tables_dir: str,
+                                 accuracy: int = 10_000) -> DataFrame:
+    """(keyword, n_posts, p50, p90, p99) of text length, from mergeable quantile sketches."""
+    return approx_text_length_quantiles_from_posts(feed_posts(spark, tables_dir), accuracy)
+
+
+def retweet_share_per_keyword_from_posts(post_table: DataFrame) -> DataFrame:
     """(keyword, n_posts, n_retweets, retweet_share)."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("retweet_of", "text"))
+    kp = keyword_posts(post_table.select("retweet_of", "text"))
     agg = kp.groupBy("keyword").agg(F.count(_one()).alias("n_posts"),
                                     F.count("retweet_of").alias("n_retweets"))
     return agg.withColumn("retweet_share", (F.col("n_retweets") / F.col("n_posts")).cast("double"))
 
 
+def retweet_share_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(keyword, n_posts, n_retweets, retweet_share)."""
+    return retweet_share_per_keyword_from_posts(feed_posts(spark, tables_dir))
+
+
 def keyword_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(keyword, n_posts, total_retweets, total_likes) over live posts and current counts."""
     live = live_tweets(read_table(spark, tables_dir, "tweet_stream"))
@@ -164,20 +222,30 @@ def keyword_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("like_count"), F.lit(0)).cast("bigint").alias("total_likes"))
 
 
-def keyword_examples(spark: SparkSession, tables_dir: str, k: int = 5, seed: int | None = None) -> DataFrame:
+def keyword_examples_from_posts(post_table: DataFrame, k: int = 5, seed: int | None = None) -> DataFrame:
     """(keyword, tweet_id, text): a uniform random sample of up to k posts per keyword.
 
     Each tagged post draws an independent uniform number; the k smallest per
     keyword form a uniform sample, and the partial group limit keeps only k
     candidates per task before the shuffle.
     """
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("tweet_id", "text"))
+    kp = keyword_posts(post_table.select("tweet_id", "text"))
     kp = kp.withColumn("_u", F.rand(seed) if seed is not None else F.rand())
     top = top_k_per_group(kp, ["keyword"], [F.col("_u").asc()], k)
     return top.select("keyword", "tweet_id", "text")
 
 
-def keyword_spike_alerts(spark: SparkSession, tables_dir: str, min_posts: int = 10,
+def keyword_examples(spark: SparkSession, tables_dir: str, k: int = 5, seed: int | None = None) -> DataFrame:
+    """(keyword, tweet_id, text): a uniform random sample of up to k posts per keyword.
+
+    Each tagged post draws an independent uniform number; the k smallest per
+    keyword form a uniform sample, and the partial group limit keeps only k
+    candidates per task before the shuffle.
+    """
+    return keyword_examples_from_posts(feed_posts(spark, tables_dir), k, seed)
+
+
+def keyword_spike_alerts_from_posts(post_table: DataFrame, min_posts: int = 10,
                          factor: float = 3.0) -> DataFrame:
     """(hour_start, keyword, n_posts, baseline): hours far above the keyword's previous day.
 
@@ -186,7 +254,7 @@ def keyword_spike_alerts(spark: SparkSession, tables_dir: str, min_posts: int =
     summed and divided by 24).  Only hours at least 24 hours after the first
     post hour of the feed are judged.
     """
-    post_rows = feed_posts(spark, tables_dir).select("posted_at", "text")
+    post_rows = post_table.select("posted_at", "text")
     hour_idx = F.floor(F.unix_micros("posted_at") / F.lit(3_600_000_000)).cast("bigint")
     hourly = keyword_posts(post_rows).where(F.col("posted_at").isNotNull()).groupBy(
         "keyword", hour_idx.alias("h")).agg(F.count(_one()).alias("n_posts"))
@@ -207,33 +275,59 @@ def keyword_spike_alerts(spark: SparkSession, tables_dir: str, min_posts: int =
 # Words
 
 
+def keyword_spike_alerts(spark: SparkSession, tables_dir: str, min_posts: int = 10,
+                         factor: float = 3.0) -> DataFrame:
+    """(hour_start, keyword, n_posts, baseline): hours far above the keyword's previous day.
+
+    The baseline is the mean hourly count over the 24 hours before the hour,
+    hours without posts counting as zero (a range frame over the hour index
+    summed and divided by 24).  Only hours at least 24 hours after the first
+    post hour of the feed are judged.
+    """
+    return keyword_spike_alerts_from_posts(feed_posts(spark, tables_dir), min_posts, factor)
+
+
 def post_words(post_rows: DataFrame) -> DataFrame:
     """(tweet_id, word): one row per word occurrence of each post's lower-cased text."""
     return post_rows.select("tweet_id", F.explode(unicode_words(lower_text("text"))).alias("word"))
 
 
-def word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_frequency_from_posts(post_table: DataFrame) -> DataFrame:
     """(word, n_occurrences, n_posts) over all posts."""
-    words = post_words(feed_posts(spark, tables_dir).select("tweet_id", "text"))
+    words = post_words(post_table.select("tweet_id", "text"))
     per_post = words.groupBy("tweet_id", "word").agg(F.count(_one()).alias("n"))
     return per_post.groupBy("word").agg(F.sum("n").cast("bigint").alias("n_occurrences"),
                                         F.count(_one()).alias("n_posts"))
 
 
-def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+def word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(word, n_occurrences, n_posts) over all posts."""
+    return word_frequency_from_posts(feed_posts(spark, tables_dir))
+
+
+def approx_top_words_from_posts(post_table: DataFrame, k: int = 20) -> DataFrame:
     """(word, n_est): the k most frequent words.
 
     Counts are exact (a partially aggregated word count), which satisfies
     any error bound; the top k is taken with a per-partition top-k merge.
     """
-    words = post_words(feed_posts(spark, tables_dir).select("tweet_id", "text"))
+    words = post_words(post_table.select("tweet_id", "text"))
     counts = words.groupBy("word").agg(F.count(_one()).alias("n_est"))
     return counts.orderBy(F.col("n_est").desc(), F.col("word").asc()).limit(k)
 
 
-def top_words_per_keyword(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """(word, n_est): the k most frequent words.
+
+    Counts are exact (a partially aggregated word count), which satisfies
+    any error bound; the top k is taken with a per-partition top-k merge.
+    """
+    return approx_top_words_from_posts(feed_posts(spark, tables_dir), k)
+
+
+def top_words_per_keyword_from_posts(post_table: DataFrame, k: int = 10) -> DataFrame:
     """(keyword, rank, word, n_posts): words in the most posts mentioning each keyword."""
-    kp = keyword_posts(feed_posts(spark, tables_dir).select("text"))
+    kp = keyword_posts(post_table.select("text"))
     words = kp.select("keyword", F.explode(F.array_distinct(unicode_words(lower_text("text")))).alias("word"))
     words = words.where(F.col("word") != F.col("keyword"))
     counts = words.groupBy("keyword", "word").agg(F.count(_one()).alias("n_posts"))
@@ -245,9 +339,14 @@ def top_words_per_keyword(spark: SparkSession, tables_dir: str, k: int = 10) ->
 # Accounts, hashtags, mentions, retweets, clients
 
 
-def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_words_per_keyword(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """(keyword, rank, word, n_posts): words in the most posts mentioning each keyword."""
+    return top_words_per_keyword_from_posts(feed_posts(spark, tables_dir), k)
+
+
+def late_delivery_report_from_posts(post_table: DataFrame) -> DataFrame:
     """(day, n_posts, n_late, max_delay_seconds) per UTC posting day."""
-    p = feed_posts(spark, tables_dir).select("posted_at", "received_at")
+    p = post_table.select("posted_at", "received_at")
     delay = F.unix_micros("received_at") - F.unix_micros("posted_at")
     return p.groupBy(utc_day("posted_at").alias("day")).agg(
         F.count(_one()).alias("n_posts"),
@@ -255,18 +354,28 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.floor(F.max(delay) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"))
 
 
-def author_profile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, n_posts, n_late, max_delay_seconds) per UTC posting day."""
+    return late_delivery_report_from_posts(feed_posts(spark, tables_dir))
+
+
+def author_profile_latest_from_posts(post_table: DataFrame) -> DataFrame:
     """The author struct of each account's latest post (ties by larger tweet_id)."""
-    p = feed_posts(spark, tables_dir).select("author_id", "tweet_id", "posted_at", "author")
+    p = post_table.select("author_id", "tweet_id", "posted_at", "author")
     latest = first_per_group(p, ["author_id"], [F.col("posted_at").desc_nulls_last(),
                                                 F.col("tweet_id").desc()])
     return latest.select("author_id", "author.screen_name", "author.display_name", "author.location",
                          "author.followers", "author.verified", F.col("posted_at").alias("as_of"))
 
 
-def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def author_profile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The author struct of each account's latest post (ties by larger tweet_id)."""
+    return author_profile_latest_from_posts(feed_posts(spark, tables_dir))
+
+
+def follower_growth_from_posts(post_table: DataFrame) -> DataFrame:
     """(author_id, first_followers, last_followers, growth) for accounts with 2+ posts."""
-    p = feed_posts(spark, tables_dir).select("author_id", "tweet_id", "posted_at",
+    p = post_table.select("author_id", "tweet_id", "posted_at",
                                              F.col("author.followers").alias("followers"))
     # Posts without a posting time take no part in choosing first and last.
     key = F.when(F.col("posted_at").isNotNull(), F.struct(F.col("posted_at"), F.col("tweet_id")))
@@ -280,44 +389,69 @@ def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("growth", F.col("last_followers") - F.col("first_followers"))
 
 
-def author_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(author_id, first_followers, last_followers, growth) for accounts with 2+ posts."""
+    return follower_growth_from_posts(feed_posts(spark, tables_dir))
+
+
+def author_sessions_from_posts(post_table: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """(author_id, session_start, session_end, n_posts): posting sessions per account."""
-    p = feed_posts(spark, tables_dir).select("author_id", "posted_at")
+    p = post_table.select("author_id", "posted_at")
     s = sessions(p, "author_id", "posted_at", gap_seconds)
     return s.select("author_id", "session_start", "session_end", F.col("n_events").alias("n_posts"))
 
 
+def author_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """(author_id, session_start, session_end, n_posts): posting sessions per account."""
+    return author_sessions_from_posts(feed_posts(spark, tables_dir), gap_seconds)
+
+
 def hashtag_posts(post_rows: DataFrame) -> DataFrame:
     """One row per post and folded hashtag it carries."""
     return post_rows.withColumn("hashtag", F.explode(folded_items("hashtags")))
 
 
-def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hashtag_counts_from_posts(post_table: DataFrame) -> DataFrame:
     """(hashtag, n_posts, n_authors) with hashtags case-folded."""
-    hp = hashtag_posts(feed_posts(spark, tables_dir).select("author_id", "hashtags"))
+    hp = hashtag_posts(post_table.select("author_id", "hashtags"))
     return hp.groupBy("hashtag").agg(F.count(_one()).alias("n_posts"),
                                      F.countDistinct("author_id").alias("n_authors"))
 
 
-def top_hashtags_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(hashtag, n_posts, n_authors) with hashtags case-folded."""
+    return hashtag_counts_from_posts(feed_posts(spark, tables_dir))
+
+
+def top_hashtags_per_day_from_posts(post_table: DataFrame, k: int = 10) -> DataFrame:
     """(day, rank, hashtag, n_posts): the k most used hashtags per UTC day."""
-    hp = hashtag_posts(feed_posts(spark, tables_dir).select("posted_at", "hashtags"))
+    hp = hashtag_posts(post_table.select("posted_at", "hashtags"))
     counts = hp.groupBy(utc_day("posted_at").alias("day"), "hashtag").agg(F.count(_one()).alias("n_posts"))
     top = top_k_per_group(counts, ["day"], [F.col("n_posts").desc(), F.col("hashtag").asc()], k)
     return top.select("day", F.col("rank").cast("int"), "hashtag", "n_posts")
 
 
-def mentions_received(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_hashtags_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """(day, rank, hashtag, n_posts): the k most used hashtags per UTC day."""
+    return top_hashtags_per_day_from_posts(feed_posts(spark, tables_dir), k)
+
+
+def mentions_received_from_posts(post_table: DataFrame) -> DataFrame:
     """(screen_name, n_posts, n_authors) for every mentioned account name."""
-    p = feed_posts(spark, tables_dir).select("author_id", "mentions")
+    p = post_table.select("author_id", "mentions")
     m = p.select("author_id", F.explode(folded_items("mentions")).alias("screen_name"))
     return m.groupBy("screen_name").agg(F.count(_one()).alias("n_posts"),
                                         F.countDistinct("author_id").alias("n_authors"))
 
 
-def retweet_cascade_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mentions_received(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(screen_name, n_posts, n_authors) for every mentioned account name."""
+    return mentions_received_from_posts(feed_posts(spark, tables_dir))
+
+
+def retweet_cascade_size_from_posts(post_table: DataFrame) -> DataFrame:
     """(tweet_id, n_retweets, n_authors, original_present) per retweeted tweet."""
-    p = feed_posts(spark, tables_dir).select("tweet_id", "author_id", "retweet_of")
+    p = post_table.select("tweet_id", "author_id", "retweet_of")
     cascades = p.where(F.col("retweet_of").isNotNull()).groupBy(F.col("retweet_of").alias("tweet_id")).agg(
         F.count(_one()).alias("n_retweets"), F.countDistinct("author_id").alias("n_authors"))
     originals = p.select("tweet_id", F.lit(True).alias("original_present"))
@@ -326,16 +460,26 @@ def retweet_cascade_size(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.coalesce("original_present", F.lit(False)).alias("original_present"))
 
 
-def client_app_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retweet_cascade_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(tweet_id, n_retweets, n_authors, original_present) per retweeted tweet."""
+    return retweet_cascade_size_from_posts(feed_posts(spark, tables_dir))
+
+
+def client_app_counts_from_posts(post_table: DataFrame) -> DataFrame:
     """(client, n_posts, n_authors) with the client name stripped and case-folded."""
-    p = feed_posts(spark, tables_dir).select("author_id", "client")
+    p = post_table.select("author_id", "client")
     return p.groupBy(fold("client").alias("client")).agg(
         F.count(_one()).alias("n_posts"), F.countDistinct("author_id").alias("n_authors"))
 
 
-def duplicate_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def client_app_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(client, n_posts, n_authors) with the client name stripped and case-folded."""
+    return client_app_counts_from_posts(feed_posts(spark, tables_dir))
+
+
+def duplicate_text_groups_from_posts(post_table: DataFrame) -> DataFrame:
     """(text_norm, n_posts, n_authors, first_tweet_id) for texts posted more than once."""
-    p = feed_posts(spark, tables_dir).select("tweet_id", "author_id", "posted_at", "text")
+    p = post_table.select("tweet_id", "author_id", "posted_at", "text")
     norm = F.trim(F.regexp_replace(lower_text("text"), r"\s+", " "))
     p = p.withColumn("text_norm", norm).where(F.col("text_norm").isNotNull() & (F.col("text_norm") != ""))
     agg = p.groupBy("text_norm").agg(
@@ -343,3 +487,9 @@ def duplicate_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.min_by("tweet_id", F.when(F.col("posted_at").isNotNull(), F.struct("posted_at", "tweet_id"))),
                    F.min("tweet_id")).alias("first_tweet_id"))
     return agg.where(F.col("n_posts") >= F.lit(2))
+
+
+
+def duplicate_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(text_norm, n_posts, n_authors, first_tweet_id) for texts posted more than once."""
+    return duplicate_text_groups_from_posts(feed_posts(spark, tables_dir))
\ No newline at end of file

@@ -44,3 +44,16 @@ def test_security_reports_from_written_events(spark, small_dir, tmp_out):
         from_table = getattr(security, f"{name}_from_events")(events)
         from_lines = getattr(security, name)(spark, small_dir)
         assert rows_of(from_table.collect()) == rows_of(from_lines.collect())
+
+
+def test_post_reports_from_written_posts(spark, small_dir, tmp_out):
+    """Write the de-duplicated posts once, run reports from them: same as from the raw feed."""
+    from compare import rows_of
+    from keytally.plans import posts as reports
+    from keytally.sources.feed import posts
+    path = os.path.join(tmp_out, "posts")
+    posts(spark.read.parquet(f"{small_dir}/tweet_stream.parquet")).write.parquet(path)
+    table = spark.read.parquet(path)
+    for name in ("daily_keyword_counts", "hashtag_counts", "author_sessions", "top_authors_per_keyword"):
+        from_table = getattr(reports, f"{name}_from_posts")(table)
+        assert rows_of(from_table.collect()) == rows_of(getattr(reports, name)(spark, small_dir).collect())
