@@ -83,13 +83,18 @@ def keyword_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyword_rolling_7day_from_posts(feed_posts(spark, tables_dir))
 
 
-def keyword_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_daily_rank_from_posts(post_table: DataFrame) -> DataFrame:
     """(day, keyword, n_posts, rank): keywords ranked per day, dense ranks."""
-    daily = daily_keyword_counts(spark, tables_dir)
+    daily = daily_keyword_counts_from_posts(post_table)
     w = Window.partitionBy("day").orderBy(F.col("n_posts").desc())
     return daily.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
 
+def keyword_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, keyword, n_posts, rank): keywords ranked per day, dense ranks."""
+    return keyword_daily_rank_from_posts(feed_posts(spark, tables_dir))
+
+
 def keyword_first_mention_from_posts(post_table: DataFrame) -> DataFrame:
     """(keyword, tweet_id, author_id, posted_at, text): earliest post per keyword."""
     kp = keyword_posts(post_table.select("tweet_id", "author_id", "posted_at", "text"))
