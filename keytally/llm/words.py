@@ -14,8 +14,14 @@ import pyarrow as pa
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 20
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(WHITE_SPACE)] = True
+def byte_set(values: bytes) -> np.ndarray:
+    """A table that is true at each byte of ``values``."""
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+_IS_SPACE = byte_set(WHITE_SPACE)
 _CODES = np.random.Generator(np.random.PCG64(20210723)).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
@@ -54,9 +60,9 @@ class Words:
     ``first[i]:first[i + 1]`` are the words of text ``i``.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool, between: np.ndarray):
         n = len(data)
-        word = ~_IS_SPACE[data]
+        word = ~between[data]
         begins, ends = word.copy(), word.copy()
         begins[1:] &= ~word[:-1]
         ends[:-1] &= ~word[1:]
@@ -74,11 +80,12 @@ class Words:
         return slice(self.first[i], self.first[i + 1])
 
 
-def batch_words(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
+def batch_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _IS_SPACE) -> Iterator[tuple[int, Words]]:
     """``texts`` (binary, no nulls) in slices of about ``SLICE_BYTES``: index of the first text, words.
 
     A text is never cut, so memory grows with the longest text.  With
-    ``lower`` the letters A-Z hash like a-z.
+    ``lower`` the letters A-Z hash like a-z.  ``between`` marks the bytes that
+    separate words, if not white space.
     """
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -88,7 +95,7 @@ def batch_words(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Wor
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
         end = min(end, len(texts))
-        yield at, Words(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at], lower)
+        yield at, Words(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at], lower, between)
         at = end
 
 
@@ -102,3 +109,10 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         total *= _STEP
         total += hashes[i:i + n]
     return mix(total)
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words ``starts[i]:ends[i]`` for every i, whatever their lengths."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _UP.upto(len(hashes)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _DOWN.upto(len(hashes) + 1)[starts])
