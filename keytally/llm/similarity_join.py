@@ -114,6 +114,23 @@ def _links(pairs: DataFrame, candidates: DataFrame, sets: DataFrame, percent: in
         100 * common >= percent * (F.col("src_n") + F.col("dst_n") - common)).select("src", "dst")
 
 
+def _links_within_groups(rows: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of one ``key`` in ``rows`` that are not yet connected.
+
+    Only pairs that turn out to be alike leave the join, each at the first
+    shingle that both prefixes hold.
+    """
+    full = rows.select("key", "set_id", "n", "reach", "component").join(
+        candidates.select("set_id", "keys", "other_keys"), "set_id").join(sets.select("set_id", "shingles"), "set_id")
+    alike = F.expr(f"""
+        a.key = b.key and a.set_id < b.set_id and a.component != b.component and a.n <= b.reach and b.n <= a.reach
+        and case when not arrays_overlap(a.other_keys, b.other_keys) then false
+                 when get(array_intersect(a.keys, b.keys), 0) != a.key then false
+                 else {100 + percent} * size(array_intersect(a.shingles, b.shingles)) >= {percent} * (a.n + b.n) end""")
+    return full.alias("a").join(full.alias("b"), alike).select(
+        F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
+
+
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``component`` of all sets that are linked with another."""
     candidates = reliable_checkpoint(_prefix_keys(sets, percent))
@@ -136,16 +153,10 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
             pairs = open_rows.where("component != central.component and n <= central.reach and "
                                     "central.n <= reach").select(
                 F.col("set_id").alias("src"), F.col("central.set_id").alias("dst"))
+            found = _links(pairs.distinct(), candidates, sets, percent)
         else:
-            with_keys = open_rows.join(candidates.select("set_id", "keys", "other_keys"), "set_id")
-            a, b = with_keys.alias("a"), with_keys.alias("b")
-            # Each pair is made once, at the first shingle that both prefixes hold.
-            pairs = a.join(b, F.expr("a.key = b.key and a.set_id < b.set_id and a.component != b.component and "
-                                     "a.n <= b.reach and b.n <= a.reach and "
-                                     "arrays_overlap(a.other_keys, b.other_keys) and "
-                                     "get(array_intersect(a.keys, b.keys), 0) = a.key")).select(
-                F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
-        found = reliable_checkpoint(_links(pairs.distinct(), candidates, sets, percent))
+            found = _links_within_groups(open_rows, candidates, sets, percent)
+        found = reliable_checkpoint(found)
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             components = reliable_checkpoint(connected_components(
