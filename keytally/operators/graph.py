@@ -62,6 +62,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         current = after
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_iter} rounds")
     # Converged: every edge joins a node to its component's smallest node.
     link = current.groupBy("src").agg(F.min("dst").alias("m"))
     ids = nodes.select("id").distinct()
@@ -104,4 +106,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = new.drop("_old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still moved by {delta} after {max_iter} iterations")
     return ranks.select("id", "rank")

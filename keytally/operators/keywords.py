@@ -5,12 +5,10 @@ Two tagging strategies:
 * a short keyword *list* becomes literal ``contains`` tests inside a
   ``Generate`` (explode), evaluated in the same code-generated stage as the
   scan, with no join at all;
-* a keyword *dictionary table* is joined on ``contains``.  When the cleaned
-  dictionary is at most ``max_broadcast_keywords`` rows it is broadcast
-  (a nested-loop join against a proven-small side); a larger dictionary is
-  matched by an equi-join between the text's substrings of each keyword
-  length and the keywords, which shuffles on the keyword and never pairs
-  every record with every keyword.
+* a keyword *dictionary table* of any size is matched by an equality join
+  between the keywords and the text's substrings of each keyword length.
+  Spark broadcasts the keywords when their bytes are under its threshold and
+  shuffles on the keyword otherwise; no record is paired with every keyword.
 """
 
 from __future__ import annotations
@@ -23,9 +21,6 @@ from pyspark.sql import functions as F
 from keytally.functions.keywords import clean_keywords, keyword_hits
 from keytally.functions.text import strip_ws
 
-MAX_BROADCAST_KEYWORDS = 10_000
-
-
 def tag_keywords(df: DataFrame, keywords: Iterable[str], text_col: str = "text",
                  out_col: str = "keyword") -> DataFrame:
     """One row per input row and listed keyword contained in its text."""
@@ -58,30 +53,14 @@ def require_keywords(keywords: DataFrame) -> int:
     return n
 
 
-def tag_with_dictionary(df: DataFrame, keywords: DataFrame, text_col: str = "text",
-                        n_keywords: int | None = None,
-                        max_broadcast_keywords: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+def tag_with_dictionary(df: DataFrame, keywords: DataFrame, text_col: str = "text") -> DataFrame:
     """Join records to every dictionary keyword their text contains.
 
     ``keywords`` must hold a ``keyword`` column of distinct, cleaned words
-    (other columns such as ``topic`` ride along).  ``n_keywords`` is its row
-    count when the caller already knows it.
-    """
-    if n_keywords is None:
-        n_keywords = keywords.count()
-    text = F.col(text_col)
-    if n_keywords <= max_broadcast_keywords:
-        return df.join(F.broadcast(keywords), text.contains(keywords["keyword"]), "inner")
-    return _tag_by_substring_join(df, keywords, text_col)
-
-
-def _tag_by_substring_join(df: DataFrame, keywords: DataFrame, text_col: str) -> DataFrame:
-    """Equi-join form of substring matching for dictionaries too large to broadcast.
-
-    Every distinct substring of the text whose length equals some keyword's
-    length is generated once per record and joined on equality.  The set of
-    distinct keyword lengths is tiny (bounded by the longest keyword), so it is
-    read to build the expression.
+    (other columns such as ``topic`` ride along).  Every distinct substring of
+    the text whose length equals some keyword's length is made once per
+    record.  The distinct keyword lengths, at most as many as the longest
+    keyword has characters, are read to build the expression.
     """
     lengths = sorted(r[0] for r in keywords.select(F.length("keyword").alias("n")).distinct().collect())
     text = F.col(text_col)

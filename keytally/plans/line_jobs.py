@@ -20,7 +20,7 @@ from keytally import DEFAULT_KEYWORDS
 from keytally.functions.keywords import clean_keywords
 from keytally.functions.text import is_blank, normalized_field, split_fields, whitespace_tokens
 from keytally.operators.keywords import (
-    MAX_BROADCAST_KEYWORDS, count_by_keyword, dictionary_keywords, order_by_keyword,
+    count_by_keyword, dictionary_keywords, order_by_keyword,
     require_keywords, tag_keywords, tag_with_dictionary,
 )
 from keytally.operators.records import (
@@ -34,10 +34,6 @@ TWEET_TEXT_INDEX = 10
 ATTACK_TYPE_INDEX = 10
 ATTACK_PAYLOAD_INDEX = 8
 
-# Dictionaries up to this many cleaned keywords are turned into literal
-# ``contains`` tests (one code-generated projection); larger ones are joined.
-MAX_LITERAL_KEYWORDS = 1_000
-
 
 # --------------------------------------------------------------------------
 # DataFrame -> DataFrame building blocks
@@ -65,37 +61,13 @@ def count_keyword_lines(lines: DataFrame, keywords: Iterable[str] = DEFAULT_KEYW
     return order_by_keyword(count_by_keyword(tag_keywords(text, words)))
 
 
-def literal_or_table(keywords: DataFrame, limit: int = MAX_LITERAL_KEYWORDS) -> tuple[list | None, int]:
-    """Read a cleaned keyword table into a list when it is small enough.
-
-    Returns ``(list, n)`` for at most ``limit`` keywords, else ``(None, n)``;
-    raises when the table holds no keyword.  The row count is checked before
-    anything is read.
-    """
-    n = require_keywords(keywords)
-    if n > limit:
-        return None, n
-    return sorted(r["keyword"] for r in keywords.select("keyword").collect()), n
-
-
 def count_dictionary_lines(lines: DataFrame, dictionary: DataFrame, delimiter: str = ",",
-                           index: int = TWEET_TEXT_INDEX, value_col: str = "value",
-                           literal_limit: int = MAX_LITERAL_KEYWORDS,
-                           broadcast_limit: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
-    """(keyword, n_records) for the usable keywords of a dictionary table.
-
-    Up to ``literal_limit`` keywords become literal tests; up to
-    ``broadcast_limit`` the dictionary is broadcast; beyond that the
-    substring equi-join is used.
-    """
+                           index: int = TWEET_TEXT_INDEX, value_col: str = "value") -> DataFrame:
+    """(keyword, n_records) for the usable keywords of a dictionary table; raises if it has none."""
     keywords = dictionary_keywords(dictionary)
-    words, n = literal_or_table(keywords, literal_limit)
+    require_keywords(keywords)
     text = usable_line_text(lines.select(value_col), delimiter, index, value_col).select("text")
-    if words is not None:
-        tagged = tag_keywords(text, words)
-    else:
-        tagged = tag_with_dictionary(text, keywords, n_keywords=n, max_broadcast_keywords=broadcast_limit)
-    return order_by_keyword(count_by_keyword(tagged))
+    return order_by_keyword(count_by_keyword(tag_with_dictionary(text, keywords)))
 
 
 # --------------------------------------------------------------------------
@@ -188,24 +160,8 @@ def keyword_pairs(text: DataFrame, keywords: Sequence[str]) -> DataFrame:
 def topic_line_counts(text: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(topic, n_records): records mentioning any keyword of each topic, once per topic."""
     pairs = dictionary_keywords(dictionary, keep_topic=True)
-    n = pairs.count()
-    if n <= MAX_LITERAL_KEYWORDS:
-        by_topic: dict[str, list[str]] = {}
-        for row in pairs.collect():
-            by_topic.setdefault(row["topic"], []).append(row["keyword"])
-        t = F.col("text")
-        slots = []
-        for topic in sorted(by_topic):
-            hit = None
-            for kw in sorted(by_topic[topic]):
-                cond = t.contains(F.lit(kw))
-                hit = cond if hit is None else (hit | cond)
-            slots.append(F.when(hit, F.lit(topic)))
-        topics = text.select(F.explode(F.array(*slots)).alias("topic")).where(F.col("topic").isNotNull())
-    else:
-        with_id = text.withColumn("_line", F.monotonically_increasing_id())
-        tagged = tag_with_dictionary(with_id, pairs, n_keywords=n)
-        topics = tagged.select("_line", "topic").distinct().select("topic")
+    with_id = text.withColumn("_line", F.monotonically_increasing_id())
+    topics = tag_with_dictionary(with_id, pairs).select("_line", "topic").distinct()
     return topics.groupBy("topic").agg(F.count(F.lit(1)).alias("n_records"))
 
 
@@ -311,15 +267,8 @@ def chained_record_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dictionary_count_by_substring_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dictionary keyword count computed by the large-dictionary route.
-
-    Forces the substring equi-join that dictionaries too large to broadcast
-    use, over the real tables, so both routes can be checked against each
-    other; the result equals the dictionary keyword count job.
-    """
-    return count_dictionary_lines(read_table(spark, tables_dir, "tweet_lines"),
-                                  read_table(spark, tables_dir, "keyword_dictionary"),
-                                  literal_limit=0, broadcast_limit=0)
+    """The dictionary keyword count; dictionaries of every size are counted by the substring join."""
+    return dictionary_keyword_count_report(spark, tables_dir)
 
 
 def run_normalized_record_text(spark: SparkSession, tables_dir: str, table_path: str) -> None:
