@@ -55,6 +55,8 @@ def start_delivery_ingest(stream: DataFrame, table_path: str, checkpoint: str,
     failure is therefore harmless.
     """
     spark = stream.sparkSession
+    # Given, not inferred: a first write that was cut off leaves a folder without a table.
+    landed_schema = stream.select(*FEED_COLUMNS, utc_day("received_at").alias("received_day")).schema
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["delivery_id"]).withColumn("received_day", utc_day("received_at"))
@@ -65,7 +67,7 @@ def start_delivery_ingest(stream: DataFrame, table_path: str, checkpoint: str,
                 # reading only those partitions keeps the check proportional
                 # to the batch, not to everything landed so far.
                 days = [r[0] for r in rows.select("received_day").distinct().collect()]
-                landed = spark.read.parquet(table_path).where(F.col("received_day").isin(days))
+                landed = spark.read.schema(landed_schema).parquet(table_path).where(F.col("received_day").isin(days))
                 rows_new = rows.join(landed.select("received_day", "delivery_id"),
                                      ["received_day", "delivery_id"], "left_anti")
             else:
@@ -125,6 +127,7 @@ def read_current_tweets(spark: SparkSession, table_path: str) -> DataFrame:
 # Exact post counts: one post per tweet (smallest delivery_id), any arrival order
 
 _DELTA_SCHEMA = "keyword string, window_us long, delta long"
+_COUNTS_SCHEMA = "keyword string, window_us long, n_posts long, batch_id long"
 _STATE_SCHEMA = "delivery_id long, keywords string, window_us long"
 
 
@@ -185,13 +188,14 @@ def start_post_counts(stream: DataFrame, table_path: str, checkpoint: str, hourl
     def apply(batch: DataFrame, batch_id: int) -> None:
         change = batch.groupBy("keyword", "window_us").agg(F.sum("delta").alias("n_posts"))
         if path_exists(spark, table_path):
-            snaps = spark.read.parquet(table_path).where(F.col("batch_id") < F.lit(batch_id))
+            snaps = spark.read.schema(_COUNTS_SCHEMA).parquet(table_path).where(F.col("batch_id") < F.lit(batch_id))
             last = snaps.agg(F.max("batch_id")).first()[0]
             if last is not None:
                 prev = snaps.where(F.col("batch_id") == F.lit(last)).select("keyword", "window_us", "n_posts")
                 change = prev.unionByName(change).groupBy("keyword", "window_us").agg(
                     F.sum("n_posts").alias("n_posts"))
-        change.where(F.col("n_posts") != 0).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        # Counts that fell to zero stay as rows, so that every snapshot can be found.
+        change.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
     writer = deltas.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
@@ -199,9 +203,9 @@ def start_post_counts(stream: DataFrame, table_path: str, checkpoint: str, hourl
 
 def read_post_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest snapshot of a post count table."""
-    snaps = spark.read.parquet(table_path)
+    snaps = spark.read.schema(_COUNTS_SCHEMA).parquet(table_path)
     last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return snaps.where((F.col("batch_id") == F.lit(last)) & (F.col("n_posts") != 0)).drop("batch_id")
 
 
 # --------------------------------------------------------------------------
@@ -238,8 +242,10 @@ def start_incremental_keyword_count(stream: DataFrame, report_path: str, counts_
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str, table: str = "tweet_stream") -> DataFrame:
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet").schema
-    return read_stream(spark, tables_dir, schema, file_glob=f"{table}.parquet")
+    """The table as a stream, whether it is one file or a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    # As a pattern that fits only this name, the path may be a file; a plain stream path must be a folder.
+    return read_stream(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema)
 
 
 def delivery_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
