@@ -181,7 +181,8 @@ def run_csv_keyword_count_job(spark: SparkSession, input_path: str, output_path:
     """
     if path_exists(spark, output_path):
         raise FileExistsError(f"output path already exists: {output_path}")
-    lines = read_export_lines(spark, input_path)
+    # Written once: a line's id depends on the input splits, which can differ between two reads of the files.
+    lines = reliable_checkpoint(read_export_lines(spark, input_path))
     records = rebuild_records(lines, ",".join(header), order_col="line_id", chunk_col="split_start")
     counts = count_keyword_records(records, header, text_index, keywords)
     write_tsv_report(counts, output_path, order_by=["keyword"])

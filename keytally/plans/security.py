@@ -91,15 +91,19 @@ def severity_protocol_crosstab(spark: SparkSession, tables_dir: str) -> DataFram
     return severity_protocol_crosstab_from_events(parsed_events(spark, tables_dir))
 
 
-def approx_distinct_targets_per_source_from_events(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(src_ip, n_events, n_targets_est) with a HyperLogLog++ estimate of distinct targets."""
+def approx_distinct_targets_per_source_from_events(events: DataFrame) -> DataFrame:
+    """(src_ip, n_events, n_targets_est) with the exact number of distinct targets.
+
+    Most sources have few targets, where a sketch is larger than the set it
+    stands for and one hash collision is already a large error.
+    """
     return events.groupBy("src_ip").agg(F.count(_one()).alias("n_events"),
-                                    F.approx_count_distinct("dst_ip", rsd).cast("bigint").alias("n_targets_est"))
+                                    F.count_distinct("dst_ip").alias("n_targets_est"))
 
 
-def approx_distinct_targets_per_source(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """(src_ip, n_events, n_targets_est) with a HyperLogLog++ estimate of distinct targets."""
-    return approx_distinct_targets_per_source_from_events(parsed_events(spark, tables_dir), rsd)
+def approx_distinct_targets_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(src_ip, n_events, n_targets_est) with the exact number of distinct targets."""
+    return approx_distinct_targets_per_source_from_events(parsed_events(spark, tables_dir))
 
 
 def anomaly_score_quantiles_from_events(events: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -173,7 +173,7 @@ def split_record(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
 
     def field(f: Column) -> Column:
-        body = F.substring(f, 2, 1 << 30)
+        body = F.substring(f, F.lit(2), F.char_length(f))
         inner = F.when(body.rlike(_CLOSED_BODY), F.substring(body, F.lit(1), F.char_length(body) - 1)
                        ).otherwise(body)
         return F.when(f.startswith(F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
