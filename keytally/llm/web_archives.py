@@ -26,7 +26,7 @@ from keytally.session import reliable_checkpoint, scratch_path
 from keytally.sources.lines import read_table
 
 DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 32 << 20
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -137,7 +137,10 @@ def read_records(archives: DataFrame) -> DataFrame:
     of ``RANGE_BYTES``.
     """
     part = F.floor(F.col("offset") / RANGE_BYTES)
-    places = locate_records(archives).repartition(F.col("archive"), part).sortWithinPartitions("archive", "offset")
+    located = reliable_checkpoint(locate_records(archives))
+    # The number is given, as Spark would size tasks by the few bytes that name a record, not by what it reads.
+    ranges = max(1, located.select("archive", part).distinct().count())
+    places = located.repartition(ranges, "archive", part).sortWithinPartitions("archive", "offset")
 
     def page(urn: str | None) -> int | None:
         number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
