@@ -23,7 +23,7 @@ from keytally.llm.columns import with_text_columns
 from keytally.session import scratch_path
 from keytally.sources.lines import read_table
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 250_000
 #: Words that a tokenizer's normaliser and splitter treat letter by letter.
 _PLAIN = regex.compile(r"[!-;=-~À-ÖØ-öø-įı-ž]+")
 
@@ -36,15 +36,19 @@ def _byte_letters() -> list[str]:
 
 
 class _Kept(dict):
-    """A dict that makes missing values and starts afresh when it is full."""
+    """A dict that makes missing values; when full, it keeps those that are asked for again."""
 
     def __init__(self, make, most: int):
-        self.make, self.most = make, most
+        self.make, self.most, self.older = make, most, {}
 
     def __missing__(self, key):
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
         return value
 
 
@@ -75,6 +79,8 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def ids(self, text: bytes) -> bytes:
+        if b"<|" not in text:  # special tokens are the only words whose capitals count
+            text = text.lower()
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
