@@ -1,10 +1,12 @@
 """Score texts with a small causal self-attention model over subword ids.
 
-The corpus is tokenized once.  Counts of words and subwords come from all
-training texts, and every training text also gives windows to fit the
-attention weights, task by task; the weights of the tasks are then averaged.
-To score, overlapping windows slide over each text, so that every subword is
-predicted once with context before it.
+The corpus is tokenized once.  Counts of words, of subwords and of pairs of
+neighbouring subwords come from all training texts.  The pair counts say what
+tends to follow a subword; attention over the places before it shifts these
+odds between classes of subwords.  Every training text gives windows to fit
+the attention weights, task by task; the weights of the tasks are then
+averaged.  To score, overlapping windows slide over each text, so that every
+subword is predicted once with context before it.
 """
 
 from __future__ import annotations
@@ -18,21 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.llm.columns import with_text_columns
-from keytally.llm.packing import WordTokenizer, default_tokenizer
+from keytally.llm.packing import _PLAIN, WordTokenizer, default_tokenizer
 from keytally.llm.words import span_hashes
 from keytally.session import reliable_checkpoint, scratch_path
 from keytally.sources.lines import read_table
 
 END = 49407
-#: Classes that the attention predicts; the most frequent subwords are classes of their own.
-CLASSES, ALONE, SIZE = 128, 96, 16
+#: Subwords whose neighbours are counted: the most frequent ones, the last place stands for all others.
+RANKS = 2048
+#: Classes of subwords that the attention sees and predicts, and the size of its vectors.
+CLASSES, SIZE = 64, 16
 #: Each window predicts STRIDE subwords and sees CONTEXT more before them.
-STRIDE, CONTEXT = 24, 8
-WINDOWS_PER_TEXT, ROUNDS, BATCH, RATE = 2, 2, 64, 0.02
+STRIDE, CONTEXT = 32, 16
+WINDOWS_PER_TEXT, ROUNDS, BATCH, RATE = 2, 2, 32, 0.01
+#: Logarithms of odds stay below this, so that their sums are finite.
+HIGHEST = np.float32(60)
 #: At most so many words can each have one in so many of all occurrences.
 FREQUENT = 1 << 16
-#: Share of a word's probability that comes from the frequent words' own counts.
-BY_COUNT = 0.4
 
 
 class _Subwords(WordTokenizer):
@@ -44,7 +48,7 @@ class _Subwords(WordTokenizer):
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if self.tokenizer.normalizer.normalize_str(text) == text:
+        if _PLAIN.fullmatch(text) and text.lower() == text or self.tokenizer.normalizer.normalize_str(text) == text:
             ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), "<u4") * 2
         else:
             ids = np.frombuffer(word, np.uint8).astype("<u4") * 2 + 2 * (END + 1)
@@ -72,11 +76,12 @@ def tokenize_lower(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return with_text_columns(docs, "text", "ids binary", start)
 
 
-def _joined(batch: pa.RecordBatch, name: str = "ids") -> tuple[np.ndarray, np.ndarray]:
+def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a batch in one array, and where each row starts."""
-    rows = batch.column(name).to_pylist()
-    bounds = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int64)
-    return np.frombuffer(b"".join(rows), "<u4").astype(np.int64), bounds
+    column = batch.column("ids").cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]].view("<u4").astype(np.int64), (
+        offsets - offsets[0]) // 4
 
 
 def _word_spans(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,23 +102,72 @@ def _counted(tokens: DataFrame, what) -> DataFrame:
     return tokens.select("ids").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _totals(tokens: DataFrame, what, size: int) -> np.ndarray:
+    """Occurrences of each number below ``size`` that ``what`` makes of a batch's ids, added up per task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            total += np.bincount(what(_joined(batch)[0]), minlength=size)
+        keys = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total[keys])], names=["key", "n"])
+
+    found = tokens.select("ids").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size)
+    total[found["key"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """Place of every symbol by its count, from 0; ``RANKS - 1`` for all that come later."""
+    ranks = np.full(len(counts), RANKS - 1)
+    ranks[np.argsort(-counts, kind="stable")[:RANKS - 1]] = np.arange(min(RANKS - 1, len(counts)))
+    return ranks
+
+
+def _before(ids: np.ndarray) -> np.ndarray:
+    """The symbol before each one; every text ends in an end, which also stands before the first."""
+    return np.concatenate([[2 * END + 1], ids[:-1]])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix`` as one product for the whole batch."""
+    return (rows.reshape(-1, rows.shape[-1]) @ matrix).reshape(*rows.shape[:-1], -1)
+
+
+def _classes(pairs: np.ndarray) -> np.ndarray:
+    """A class for every rank, shared by those with similar neighbours: spherical k-means from the first ranks."""
+    near = np.sqrt(np.concatenate([pairs, pairs.T], 1)).astype(np.float32)
+    near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1)
+    centres = near[:CLASSES]
+    for _ in range(10):
+        classes = np.argmax(near @ centres.T, 1)
+        sums = (classes == np.arange(CLASSES)[:, None]).astype(np.float32) @ near
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)
+    return classes
+
+
 class Model:
-    """One layer of causal self-attention that predicts the class of the next subword."""
-
-    def __init__(self, counts: np.ndarray):
-        """``counts``: occurrences of every symbol in the training texts."""
-        order = np.argsort(-counts, kind="stable")
-        self.classes = np.arange(len(counts)) % (CLASSES - ALONE) + ALONE
-        self.classes[order[:ALONE]] = np.arange(ALONE)
-        size = np.bincount(self.classes, minlength=CLASSES)
-        total = np.bincount(self.classes, counts, CLASSES)
-        self.within = np.log((counts + 1) / (total + size)[self.classes]).astype(np.float32)
+    """One layer of causal self-attention that shifts the odds of what follows a subword."""
+
+    def __init__(self, counts: np.ndarray, pairs: np.ndarray):
+        """``counts``: occurrences of every symbol; ``pairs``: of every rank after every other."""
+        self.ranks = _ranks(counts)
+        others = self.ranks == RANKS - 1
+        self.within = np.where(others, np.log((counts + 1) / (counts[others].sum() + max(1, others.sum()))),
+                               0).astype(np.float32)
+        single = np.bincount(self.ranks, counts, RANKS) + 1
+        kinds = np.maximum((pairs > 0).sum(1, keepdims=True), 1)
+        follows = (pairs + kinds * (single / single.sum())) / (pairs.sum(1, keepdims=True) + kinds)
+        self.classes = _classes(pairs)
+        prior = follows @ (self.classes[:, None] == np.arange(CLASSES)) + 1e-9
+        self.prior = np.log(prior).astype(np.float32)
+        self.rest = np.log(follows / prior[:, self.classes]).astype(np.float32)
         random = np.random.default_rng(0)
         shapes = [(CLASSES, SIZE), (STRIDE + CONTEXT, SIZE), (SIZE, SIZE), (SIZE, SIZE), (SIZE, SIZE)]
         self.weights = [random.normal(0, 0.3, s).astype(np.float32) for s in shapes]
-        self.weights += [np.zeros((2 * SIZE, CLASSES), np.float32),
-                         np.log((total + 1) / (total.sum() + CLASSES)).astype(np.float32)]
-        self.hidden = np.triu(np.full((STRIDE + CONTEXT,) * 2, -1e9, np.float32), 1)
+        self.weights.append(np.zeros((2 * SIZE, CLASSES), np.float32))
+        self.hidden = np.triu(np.full((STRIDE + CONTEXT,) * 2, -120, np.float32), 1)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
@@ -124,45 +178,51 @@ class Model:
                         for p, w in zip(np.split(flat, ends[:-1]), self.weights, strict=True)]
 
     def forward(self, seen: np.ndarray) -> tuple:
-        """Log-probabilities of all classes after the last ``STRIDE`` places of each window, and what led to them."""
-        embed, place, query, key, value, out, bias = self.weights
-        x = embed[seen] + place
+        """Odds of all classes after the last ``STRIDE`` places of each window, their sums, and what led to them.
+
+        The odds are logarithms; the sums are not.
+        """
+        embed, place, query, key, value, out = self.weights
+        x = embed[self.classes[seen]] + place
         late = x[:, CONTEXT:]
-        q, k, v = late @ query, x @ key, x @ value
-        scores = q @ k.transpose(0, 2, 1) / np.float32(SIZE ** 0.5) + self.hidden[CONTEXT:]
-        np.exp(scores - scores.max(-1, keepdims=True), out=scores)
-        scores /= scores.sum(-1, keepdims=True)
-        mixed = np.concatenate([late, scores @ v], -1)
-        logits = mixed @ out + bias
-        logits -= logits.max(-1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(-1, keepdims=True))
-        return logits, (x, q, k, v, scores, mixed)
+        q, k, v = _times(late, query / np.float32(SIZE ** 0.5)), _times(x, key), _times(x, value)
+        scores = q @ k.transpose(0, 2, 1)
+        scores += self.hidden[CONTEXT:]
+        np.exp(np.minimum(scores, HIGHEST, out=scores), out=scores)
+        total = _times(scores, np.ones((scores.shape[-1], 1), np.float32))
+        mixed = np.concatenate([late, scores @ v / total], -1)
+        odds = _times(mixed, out)
+        odds += self.prior[seen[:, CONTEXT:]]
+        np.minimum(odds, HIGHEST, out=odds)
+        return odds, _times(np.exp(odds), np.ones((CLASSES, 1), np.float32)), (x, q, k, v, scores, total, mixed)
 
     def gradients(self, seen: np.ndarray, target: np.ndarray, used: np.ndarray) -> list[np.ndarray]:
-        """Gradients of the mean log loss of ``target`` at the ``used`` places."""
-        logits, (x, q, k, v, scores, mixed) = self.forward(seen)
-        _, _, query, key, value, out, _ = self.weights
-        d = np.exp(logits)
+        """Gradients of the mean log loss of the classes of ``target`` at the ``used`` places."""
+        target = self.classes[target]
+        odds, sums, (x, q, k, v, scores, total, mixed) = self.forward(seen)
+        scores = scores / total
+        _, _, query, key, value, out = self.weights
+        d = np.exp(odds) / sums
         np.put_along_axis(d, target[..., None], np.take_along_axis(d, target[..., None], -1) - 1, -1)
         d *= (used / max(1, used.sum()))[..., None].astype(np.float32)
         d_mixed = d @ out.T
         d_late, d_read = d_mixed[..., :SIZE], d_mixed[..., SIZE:]
         d_v = scores.transpose(0, 2, 1) @ d_read
         d_scores = d_read @ v.transpose(0, 2, 1)
-        d_scores = scores * (d_scores - (d_scores * scores).sum(-1, keepdims=True)) / np.float32(SIZE ** 0.5)
-        d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
+        d_scores = scores * (d_scores - (d_scores * scores).sum(-1, keepdims=True))
+        d_q, d_k = d_scores @ k / np.float32(SIZE ** 0.5), d_scores.transpose(0, 2, 1) @ q
         d_x = d_k @ key.T + d_v @ value.T
         d_x[:, CONTEXT:] += d_late + d_q @ query.T
         d_embed = np.zeros_like(self.weights[0])
-        np.add.at(d_embed, seen, d_x)
+        np.add.at(d_embed, self.classes[seen], d_x)
         late = x[:, CONTEXT:].reshape(-1, SIZE).T
         every = x.reshape(-1, SIZE).T
         return [d_embed, d_x.sum(0), late @ d_q.reshape(-1, SIZE), every @ d_k.reshape(-1, SIZE),
-                every @ d_v.reshape(-1, SIZE), mixed.reshape(-1, 2 * SIZE).T @ d.reshape(-1, CLASSES), d.sum((0, 1))]
+                every @ d_v.reshape(-1, SIZE), mixed.reshape(-1, 2 * SIZE).T @ d.reshape(-1, CLASSES)]
 
     def fit(self, batches: Iterator[tuple]) -> int:
         """One pass of Adam over ``batches``; returns the number of windows."""
-        mean, square, n = [0.0] * 7, [0.0] * 7, 0
+        mean, square, n = [0.0] * 6, [0.0] * 6, 0
         for step, (seen, target, used) in enumerate(batches, 1):
             for i, g in enumerate(self.gradients(seen, target, used)):
                 mean[i] = 0.9 * mean[i] + 0.1 * g
@@ -174,23 +234,23 @@ class Model:
         return n
 
 
-def _windows(classes: np.ndarray, starts: np.ndarray, lows: np.ndarray, highs: np.ndarray, end: int) -> tuple:
-    """Windows that predict ``starts .. starts + STRIDE`` of ``classes``, inside texts ``lows:highs``.
+def _windows(ranks: np.ndarray, starts: np.ndarray, lows: np.ndarray, highs: np.ndarray, end: int) -> tuple:
+    """Windows that predict ``starts .. starts + STRIDE`` of ``ranks``, inside texts ``lows:highs``.
 
-    Places before a text count as ends of texts.  Returns the classes seen
-    before each place, the classes to predict and whether the place exists.
+    Places before a text count as ends of texts.  Returns the ranks seen
+    before each place, the ranks to predict and whether the place exists.
     """
     at = starts[:, None] + np.arange(-CONTEXT, STRIDE)
     before = at - 1
-    seen = np.where(before >= lows[:, None], classes[np.clip(before, 0, len(classes) - 1)], end)
+    seen = np.where(before >= lows[:, None], ranks[np.clip(before, 0, len(ranks) - 1)], end)
     wanted = at[:, CONTEXT:]
-    return seen, classes[np.minimum(wanted, len(classes) - 1)], wanted < highs[:, None]
+    return seen, ranks[np.minimum(wanted, len(ranks) - 1)], wanted < highs[:, None]
 
 
 def _train(tokens: DataFrame, model: Model) -> None:
     """Fit ``model`` on windows of every row of ``tokens``, in all tasks at once, and average the results."""
     spark = tokens.sparkSession
-    end = model.classes[2 * END + 1]
+    end = model.ranks[2 * END + 1]
     for turn in range(ROUNDS):
         shared = spark.sparkContext.broadcast(model)
 
@@ -206,10 +266,10 @@ def _train(tokens: DataFrame, model: Model) -> None:
                     high = np.repeat(bounds[1:], WINDOWS_PER_TEXT)
                     starts = low + (random.random(len(low)) * np.maximum(1, high - low - STRIDE + 1)).astype(np.int64)
                     order = random.permutation(len(starts))
-                    classes = own.classes[ids]
+                    ranks = own.ranks[ids]
                     for i in range(0, len(order), BATCH):
                         pick = order[i:i + BATCH]
-                        yield _windows(classes, starts[pick], low[pick], high[pick], end)
+                        yield _windows(ranks, starts[pick], low[pick], high[pick], end)
 
             start = own.flat()
             n = own.fit(chosen())
@@ -233,12 +293,14 @@ def _subword_scores(model: Model, ids: np.ndarray, bounds: np.ndarray) -> np.nda
     low, high = np.repeat(bounds[:-1], per_text), np.repeat(bounds[1:], per_text)
     first = np.repeat(np.cumsum(per_text) - per_text, per_text)
     starts = low + (np.arange(len(low)) - first) * STRIDE
-    classes, scores = model.classes[ids], model.within[ids].astype(np.float64)
-    end = model.classes[2 * END + 1]
-    for i in range(0, len(starts), 512):
-        part = slice(i, i + 512)
-        seen, target, used = _windows(classes, starts[part], low[part], high[part], end)
-        found = np.take_along_axis(model.forward(seen)[0], target[..., None], -1)[..., 0]
+    ranks = model.ranks[ids]
+    scores = (model.within[ids] + model.rest[model.ranks[_before(ids)], ranks]).astype(np.float64)
+    end = model.ranks[2 * END + 1]
+    for i in range(0, len(starts), BATCH):
+        part = slice(i, i + BATCH)
+        seen, target, used = _windows(ranks, starts[part], low[part], high[part], end)
+        odds, sums, _ = model.forward(seen)
+        found = (np.take_along_axis(odds, model.classes[target][..., None], -1) - np.log(sums))[..., 0]
         scores[(starts[part][:, None] + np.arange(STRIDE))[used]] += found[used]
     return scores
 
@@ -249,9 +311,9 @@ def score_texts(docs: DataFrame, tokenizer_file: str, training) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; ``training`` is a condition on
     ``doc_id`` that names the texts to learn from.  Returns ``doc_id``,
     ``held_out``, ``n_tokens`` (words and one end), ``n_known``,
-    ``train_tokens``, ``base_score`` (add-one word counts) and ``score``: for
-    each word a mixture of the frequent words' counts and the attention over
-    its subwords.  Null texts are empty; every row is scored whole.
+    ``train_tokens``, ``base_score`` (add-one word counts) and ``score`` (the
+    attention model, summed over the text's subwords).  Null texts are empty;
+    every row is scored whole.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "subwords")
@@ -261,10 +323,10 @@ def score_texts(docs: DataFrame, tokenizer_file: str, training) -> DataFrame:
     tokens = spark.read.parquet(path)
     train = tokens.where("not held_out")
 
-    symbols = np.zeros(_SYMBOLS)
-    for row in _counted(train, lambda ids: ids).collect():  # at most one row per symbol of the vocabulary
-        symbols[row["key"]] = row["n"]
-    model = Model(symbols)
+    symbols = _totals(train, lambda ids: ids, _SYMBOLS)  # at most one row per symbol of the vocabulary
+    ranks = _ranks(symbols)
+    pairs = _totals(train, lambda ids: ranks[_before(ids)] * RANKS + ranks[ids], RANKS * RANKS)
+    model = Model(symbols, pairs.reshape(RANKS, RANKS))
     _train(train, model)
 
     words = reliable_checkpoint(_counted(train, lambda ids: _word_spans(ids)[2]))
@@ -278,17 +340,15 @@ def score_texts(docs: DataFrame, tokenizer_file: str, training) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, counts = shared.value
-        by_count = np.log(BY_COUNT * counts / max(1.0, counts.sum()))
         for whole in batches:
             for batch in (whole.slice(i, 200) for i in range(0, whole.num_rows, 200)):
                 ids, bounds = _joined(batch)
                 starts, stops, hashes = _word_spans(ids)
                 first = np.searchsorted(starts, bounds)
-                logs = np.add.reduceat(_subword_scores(model, ids, bounds), starts) + np.log(1 - BY_COUNT)
+                logs = np.add.reduceat(_subword_scores(model, ids, bounds), bounds[:-1])
                 hashes = hashes.view(np.int64)
                 at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
                 known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-                logs[known] = np.logaddexp(logs[known], by_count[at[known]])
                 base = np.zeros(len(hashes))
                 base[known] = np.log10(counts[at[known]] + 1)
                 rare = [hashes[a:b][~known[a:b]] for a, b in zip(first[:-1], first[1:], strict=True)]
@@ -296,7 +356,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str, training) -> DataFrame:
                     batch.column("row"), batch.column("doc_id"), batch.column("held_out"),
                     pa.array(np.diff(first)), pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
                     pa.array(np.add.reduceat(base, first[:-1])),
-                    pa.array(np.add.reduceat(logs, first[:-1]) / np.log(10)), pa.array(rare, pa.list_(pa.int64()))],
+                    pa.array(logs / np.log(10)), pa.array(rare, pa.list_(pa.int64()))],
                     names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

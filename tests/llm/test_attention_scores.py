@@ -7,19 +7,21 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from keytally.llm.attention_scores import CLASSES, CONTEXT, STRIDE, Model, score_texts
+from keytally.llm.attention_scores import CONTEXT, RANKS, STRIDE, Model, score_texts
 
 
 def test_gradients_match_differences():
     draw = np.random.default_rng(1)
-    model = Model(draw.integers(0, 50, 300).astype(float))
+    model = Model(draw.integers(0, 50, 3000).astype(float), draw.poisson(0.1, (RANKS, RANKS)).astype(float))
+    model.prior, model.hidden = model.prior.astype(float), model.hidden.astype(float)
     model.weights = [draw.normal(0, 0.5, w.shape) for w in model.weights]
-    seen = draw.integers(0, CLASSES, (3, STRIDE + CONTEXT))
-    target, used = draw.integers(0, CLASSES, (3, STRIDE)), draw.random((3, STRIDE)) < 0.8
+    seen = draw.integers(0, RANKS, (3, STRIDE + CONTEXT))
+    target, used = draw.integers(0, RANKS, (3, STRIDE)), draw.random((3, STRIDE)) < 0.8
 
     def loss():
-        found = np.take_along_axis(model.forward(seen)[0], target[..., None], -1)[..., 0]
-        return -(found * used).sum() / used.sum()
+        odds, sums, _ = model.forward(seen)
+        found = np.take_along_axis(odds, model.classes[target][..., None], -1) - np.log(sums)
+        return -(found[..., 0] * used).sum() / used.sum()
 
     for weight, gradient in zip(model.weights, model.gradients(seen, target, used), strict=True):
         at = np.unravel_index(np.argmax(np.abs(gradient)), weight.shape)
@@ -45,3 +47,25 @@ def test_counts_and_order(spark, tokenizer_file):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in ws)
         assert (r.held_out, r.n_tokens, r.n_known) == (i % 5 == 0, len(ws), sum(counts[w] > 0 for w in ws))
         assert r.train_tokens == total and math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
+
+
+def test_following_subwords_add_up_to_one():
+    draw = np.random.default_rng(3)
+    counts, pairs = draw.integers(0, 50, 3000).astype(float), draw.poisson(0.01, (RANKS, RANKS)).astype(float)
+    model = Model(counts, pairs)
+    after = np.exp(model.prior[:, model.classes] + model.rest)
+    others = np.exp(model.within[model.ranks == RANKS - 1]).sum()
+    assert np.allclose(after.sum(1), 1, atol=1e-4) and math.isclose(others, 1, rel_tol=1e-4)
+
+
+def test_attention_sees_past_the_neighbour(spark, tokenizer_file):
+    """Words of one of two languages with "x" between them: only attention tells which language comes after an "x"."""
+    draw = random.Random(4)
+    languages = ["the and for with from that this have".split(), "der die das und mit von den ist".split()]
+    texts = [" x ".join(draw.choices(languages[i % 2], k=40)) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = score_texts(docs, tokenizer_file, F.col("doc_id") % 5 != 0).where("held_out")
+    score = held_out.agg(F.avg("score")).first()[0]
+    ending = math.log10(1 / 40) + 39 * math.log10(39 / 40)  # a text can end after any word
+    neighbours_only, best = ending - 40 * math.log10(16), ending - math.log10(16) - 39 * math.log10(8)
+    assert score > (neighbours_only + 2 * best) / 3
