@@ -46,15 +46,16 @@ class _Subwords(WordTokenizer):
     would fold, such as those with other capitals, are spelled in bytes.
     """
 
+    def _piece(self, piece: str) -> bytes:
+        return (np.frombuffer(super()._piece(piece), "<u4") * 2).tobytes()
+
     def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if _PLAIN.fullmatch(text) and text.lower() == text or self.tokenizer.normalizer.normalize_str(text) == text:
-            ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), "<u4") * 2
+            ids = b"".join(map(self.pieces.__getitem__, self.split(text)))
         else:
-            ids = np.frombuffer(word, np.uint8).astype("<u4") * 2 + 2 * (END + 1)
-        ids = ids.astype("<u4")
-        ids[-1:] += 1
-        return ids.tobytes()
+            ids = (np.frombuffer(word, np.uint8).astype("<u4") * 2 + 2 * (END + 1)).tobytes()
+        return ids[:-4] + bytes([ids[-4] | 1]) + ids[-3:]
 
 
 _SYMBOLS = 2 * (END + 1 + 256)
@@ -76,6 +77,13 @@ def tokenize_lower(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return with_text_columns(docs, "text", "ids binary", start)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few rows, as the arrays made of their ids are much larger than these."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a batch in one array, and where each row starts."""
     column = batch.column("ids").cast(pa.large_binary())
@@ -95,7 +103,7 @@ def _counted(tokens: DataFrame, what) -> DataFrame:
     """Occurrences of each key that ``what`` makes of a batch's ids, added up per batch before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             keys, n = np.unique(what(_joined(batch)[0]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
@@ -107,8 +115,8 @@ def _totals(tokens: DataFrame, what, size: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in batches:
-            total += np.bincount(what(_joined(batch)[0]), minlength=size)
+        for batch in _slices(batches):
+            np.add.at(total, what(_joined(batch)[0]), 1)
         keys = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total[keys])], names=["key", "n"])
 
@@ -259,7 +267,7 @@ def _train(tokens: DataFrame, model: Model) -> None:
             own.load(own.flat())
 
             def chosen() -> Iterator[tuple]:
-                for batch in batches:
+                for batch in _slices(batches):
                     ids, bounds = _joined(batch)
                     random = np.random.default_rng([turn, len(ids)])
                     low = np.repeat(bounds[:-1], WINDOWS_PER_TEXT)
@@ -340,24 +348,23 @@ def score_texts(docs: DataFrame, tokenizer_file: str, training) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, counts = shared.value
-        for whole in batches:
-            for batch in (whole.slice(i, 200) for i in range(0, whole.num_rows, 200)):
-                ids, bounds = _joined(batch)
-                starts, stops, hashes = _word_spans(ids)
-                first = np.searchsorted(starts, bounds)
-                logs = np.add.reduceat(_subword_scores(model, ids, bounds), bounds[:-1])
-                hashes = hashes.view(np.int64)
-                at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
-                known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-                base = np.zeros(len(hashes))
-                base[known] = np.log10(counts[at[known]] + 1)
-                rare = [hashes[a:b][~known[a:b]] for a, b in zip(first[:-1], first[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("row"), batch.column("doc_id"), batch.column("held_out"),
-                    pa.array(np.diff(first)), pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
-                    pa.array(np.add.reduceat(base, first[:-1])),
-                    pa.array(logs / np.log(10)), pa.array(rare, pa.list_(pa.int64()))],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+        for batch in _slices(batches, 200):
+            ids, bounds = _joined(batch)
+            starts, stops, hashes = _word_spans(ids)
+            first = np.searchsorted(starts, bounds)
+            logs = np.add.reduceat(_subword_scores(model, ids, bounds), bounds[:-1])
+            hashes = hashes.view(np.int64)
+            at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
+            known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
+            base = np.zeros(len(hashes))
+            base[known] = np.log10(counts[at[known]] + 1)
+            rare = [hashes[a:b][~known[a:b]] for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("row"), batch.column("doc_id"), batch.column("held_out"),
+                pa.array(np.diff(first)), pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
+                pa.array(np.add.reduceat(base, first[:-1])),
+                pa.array(logs / np.log(10)), pa.array(rare, pa.list_(pa.int64()))],
+                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = reliable_checkpoint(tokens.mapInArrow(
