@@ -22,7 +22,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (FeatureHasher, HashingTF, IDF, IndexToString, SQLTransformer, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,29 +204,33 @@ def _attack_pipeline() -> Pipeline:
 def train_attack_type_classifier(spark: SparkSession, tables_dir: str, save: bool = True) -> Trained:
     """Fit on events with byte_offset % 5 != 0; report on the held-out fifth.
 
-    A fifth of the training rows (byte_offset % 5 = 1) validates the model
-    fitted on the rest; unless it beats always answering the most common
-    type there by two standard errors, the majority answer is used instead.
+    One of the four training fifths (byte_offset % 5 = 1) validates a model
+    fitted on the others.  If that beats always answering the most common type
+    by two standard errors, a model fitted on all training events answers;
+    otherwise their most common type does.  The saved pipeline is what answers.
     """
     # Fitting, validating and reporting all read the parsed events: write them once.
     ev = reliable_checkpoint(_event_features(parsed_events(spark, tables_dir)).where(
         F.col("label").isin(*ATTACK_TYPES)))
     slot = F.pmod(F.col("byte_offset"), F.lit(5))
-    train, valid, heldout = ev.where(slot >= 2), ev.where(slot == 1), ev.where(slot == 0)
-    model = _attack_pipeline().fit(train)
-    v = _predictions(model, valid, ["label"], "attack_type")
+    train, valid, heldout = ev.where(slot >= 1), ev.where(slot == 1), ev.where(slot == 0)
+    v = _predictions(_attack_pipeline().fit(ev.where(slot >= 2)), valid, ["label"], "attack_type")
     counts = train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first()
     majority = counts["label"] if counts else ATTACK_TYPES[0]
     v_acc = v.agg(F.avg((F.col("attack_type") == F.col("label")).cast("double")).alias("m"),
                   F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("b"),
                   F.count(F.lit(1)).alias("n")).first()
-    pred = _predictions(model, heldout, ["file_name", "byte_offset", "label"], "attack_type")
     # The model must beat the majority answer by two standard errors.
     b = v_acc["b"] or 0.0
     margin = 2.0 * (b * (1.0 - b) / max(v_acc["n"], 1)) ** 0.5
-    if (v_acc["m"] or 0.0) <= b + margin:
-        share = train.agg(F.avg((F.col("label") == F.lit(majority)).cast("double"))).first()[0]
-        pred = pred.withColumn("attack_type", F.lit(majority)).withColumn("score", F.lit(share))
+    if (v_acc["m"] or 0.0) > b + margin:
+        model = _attack_pipeline().fit(train)
+        pred = _predictions(model, heldout, ["file_name", "byte_offset", "label"], "attack_type")
+    else:
+        share = train.agg(F.avg((F.col("label") == F.lit(majority)).cast("double"))).first()[0] or 0.0
+        model = PipelineModel([SQLTransformer(
+            statement=f"SELECT *, '{majority}' AS attack_type, double({share!r}) AS score FROM __THIS__")])
+        pred = model.transform(heldout.select("file_name", "byte_offset", "label"))
     acc = pred.agg(F.avg((F.col("attack_type") == F.col("label")).cast("double")).alias("a"),
                    F.max(F.lit(0.0)).alias("z")).first()
     share_held = heldout.groupBy("label").count().agg(F.max("count")).first()[0]

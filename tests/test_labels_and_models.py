@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from keytally.plans import classifiers
@@ -45,3 +46,11 @@ def test_sport_classifier_quality(spark, small_dir):
         "tweet_id").distinct().count()
     assert scored.count() == n_posts
     assert scored.where(F.col("sport").isNull() | (F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_attack_classifier_quality(spark, small_dir):
+    """Nothing tells the types apart in this small table, so the saved pipeline answers with the most common one."""
+    trained = classifiers.train_attack_type_classifier(spark, os.path.join(os.path.dirname(small_dir), "sf0.01"))
+    assert trained.accuracy >= trained.baseline_accuracy - 0.02
+    loaded = PipelineModel.load(trained.model_path).transform(trained.heldout.select("file_name", "byte_offset"))
+    assert loaded.exceptAll(trained.heldout).isEmpty() and trained.heldout.exceptAll(loaded).isEmpty()
