@@ -46,8 +46,11 @@ def sentence_runs(docs: DataFrame, sentences: int, min_words: int) -> DataFrame:
     """Hash of every run of consecutive sentences: ``doc_id, key, at, n, hash``.
 
     A run starts at sentence ``at`` and takes ``n`` sentences: ``sentences``, or
-    as many more as it needs to have ``min_words`` words.  A sentence of twice
-    that length is a run by itself.
+    as many more as it needs to have ``min_words`` words.  The shortest run
+    from each sentence on and the shortest one up to each sentence are taken,
+    so that together they cover a repeated passage to both of its ends.  A
+    sentence of twice that length is also a run by itself, and so is a text
+    that is too short for any other run.
     """
     send_package(docs.sparkSession)
 
@@ -58,15 +61,20 @@ def sentence_runs(docs: DataFrame, sentences: int, min_words: int) -> DataFrame:
                 bounds = np.searchsorted(starts, words.first)
                 cuts = np.append(starts, len(words.starts))
                 at = np.arange(len(starts))
+                text = np.searchsorted(bounds, at, side="right") - 1
+                low, high = bounds[text], bounds[text + 1]
                 end = np.maximum(at + sentences, np.searchsorted(cuts, starts + min_words))
-                end = np.where(np.diff(cuts) >= 2 * min_words, at + 1, end)
+                begin = np.minimum(at + 1 - sentences, np.searchsorted(cuts, cuts[1:] - min_words, side="right") - 1)
+                pairs = [(at, end, end <= high), (begin, at + 1, begin >= low),
+                         (at, at + 1, np.diff(cuts) >= 2 * min_words), (at, high, (at == low) & (end > high))]
+                # Each run once, in order.
+                at, end = np.divmod(np.unique(np.concatenate(
+                    [(a * len(cuts) + b)[good] for a, b, good in pairs])), len(cuts))
                 text = np.searchsorted(bounds, at, side="right") - 1
-                good = np.flatnonzero(end <= bounds[text + 1])
-                rows = pa.array(first + text[good])
-                end = end[good]
+                rows = pa.array(first + text)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(rows), batch.column(1).take(rows), pa.array(good - bounds[text[good]]),
-                    pa.array(end - good), pa.array(span_hashes(words.hashes, starts[good], cuts[end]).view(np.int64))],
+                    batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at - bounds[text]),
+                    pa.array(end - at), pa.array(span_hashes(words.hashes, cuts[at], cuts[end]).view(np.int64))],
                     names=["doc_id", "key", "at", "n", "hash"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

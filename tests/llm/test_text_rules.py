@@ -81,3 +81,18 @@ def test_repeated_passages_go_except_the_first(spark):
     for i, row in got.items():
         assert row.text == " ".join(own[i]) and (row.n_sentences, row.n_removed, row.first_doc_ids) == (9, 5, [0])
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    draw = random.Random(5)
+    sentence = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n)) + "."
+    copied = [[66, 3], [15, 15, 4, 2], [3, 4, 30], [50], [30], [5, 3], [1]]
+    for i, lengths in enumerate(copied):
+        copied[i] = " ".join(map(sentence, lengths))
+    inner = " ".join(map(sentence, [12, 12, 3, 2]))
+    own = [sentence(25) for _ in range(4)]
+    texts = copied * 2 + [f"{own[0]} {inner} {own[1]}", f"{own[2]} {inner} {own[3]}", " ", " "]
+    got = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    n = len(copied)
+    assert {i: r.text for i, r in got.items()} == {i: "" for i in range(n, 2 * n)} | {2 * n + 1: f"{own[2]} {own[3]}"}
+    assert all(got[i].first_doc_ids == [i - n] for i in range(n, 2 * n))
