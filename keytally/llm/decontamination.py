@@ -80,8 +80,9 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, width: int, a
     """Windows of ``width`` template words: ``id``, ``at``, ``hash``, ``values`` and ``n_words`` of the text.
 
     ``values`` holds a hash for each placeholder of the window, in order.
-    Windows with fewer plain words than placeholders fit almost anything and
-    are left out.  ``allowed``: filter bits of the hashes worth returning.
+    Templates with fewer plain words than placeholders fit almost anything, so
+    the hashes of such windows cover the values too: only exact copies are
+    equal.  ``allowed``: filter bits of the hashes worth returning.
     """
     send_package(texts.sparkSession)
 
@@ -94,7 +95,9 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, width: int, a
                 at = np.arange(len(hashes))
                 text = np.searchsorted(bounds, at, side="right") - 1
                 filled = _sums(values != 0)
-                good = (at + width <= bounds[text + 1]) & (2 * (filled[at + width] - filled[at]) <= width)
+                vague = 2 * (filled[at + width] - filled[at]) > width
+                hashes = np.where(vague, window_hashes(codes + values, width), hashes)
+                good = at + width <= bounds[text + 1]
                 if allowed is not None:
                     slot = hashes & np.uint64(FILTER_BITS - 1)
                     good &= (allowed[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -132,7 +135,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     and ``changed`` (a number, name or unit differs in it).  A question
     counts when at least ``min_words`` of its template words, or all if it has
     fewer, occur in one piece and each placeholder value of the question
-    stands for one value of the document and the other way round.  Questions
+    stands for one value of the document and the other way round.  Where a
+    question has more placeholders than plain words, only the same values
+    count.  Questions
     of fewer than ``width`` words, and null or empty texts, match nothing.
     Rows with one ``doc_id`` are one document.
     """

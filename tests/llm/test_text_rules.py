@@ -68,6 +68,15 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_questions_full_of_numbers_leak_as_exact_copies(spark):
+    question = "Find the mean of 4, 8, 15, 16, 23 and 42."
+    rows = [(1, f"Homework. {question} Show your work."), (2, "It lists 4, 8, 15, 16, 23 and 42."),
+            (3, "Find the mean of 5, 8, 15, 16, 23 and 40.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = find_leaks(docs, spark.createDataFrame([(10, question)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(1, [10], 11, False)]
+
+
 def test_repeated_passages_go_except_the_first(spark):
     draw = random.Random(4)
     sentence = lambda: "S" + " ".join(f"w{draw.randrange(10**6)}" for _ in range(12)) + "."
