@@ -76,13 +76,43 @@ def template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return codes[kept], values, kept, np.searchsorted(kept, words.first)
 
 
-def template_windows(texts: DataFrame, id_col: str, text_col: str, width: int, allowed: np.ndarray | None) -> DataFrame:
-    """Windows of ``width`` template words: ``id``, ``at``, ``hash``, ``values`` and ``n_words`` of the text.
+def _hashed_windows(codes: np.ndarray, values: np.ndarray, bounds: np.ndarray, size: int,
+                    width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, text and hash of every window of ``size`` template words inside one text.
+
+    Templates with fewer plain words than half of ``width`` fit almost
+    anything, so the hashes of such windows cover the values too: only exact
+    copies are equal.
+    """
+    at = np.arange(max(0, len(codes) - size + 1))
+    text = np.searchsorted(bounds, at, side="right") - 1
+    plain = _sums(values == 0)
+    vague = 2 * (plain[at + size] - plain[at]) < width
+    hashes = np.where(vague, window_hashes(codes + values, size), window_hashes(codes, size))
+    inside = at + size <= bounds[text + 1]
+    return at[inside], text[inside], hashes[inside]
+
+
+def _other_heads(codes: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The templates with the first word of each text as a name and as a unit, which it can be after other words."""
+    heads = bounds[:-1][np.diff(bounds) > 0]
+    heads = heads[values[heads] == 0]
+    for kind in (_NAME, _UNIT):
+        other, held = codes.copy(), values.copy()
+        other[heads], held[heads] = kind, codes[heads]
+        yield other, held
+
+
+def template_windows(texts: DataFrame, id_col: str, text_col: str, width: int, sizes: list[int] | None = None,
+                     allowed: np.ndarray | None = None) -> DataFrame:
+    """Windows of template words: ``id``, ``at``, ``hash``, ``values``, ``n_words`` of the text and ``same_head``.
 
     ``values`` holds a hash for each placeholder of the window, in order.
-    Templates with fewer plain words than placeholders fit almost anything, so
-    the hashes of such windows cover the values too: only exact copies are
-    equal.  ``allowed``: filter bits of the hashes worth returning.
+    Documents have windows of all ``sizes``; ``allowed`` are the filter bits
+    of the hashes worth returning.  Without ``sizes`` the texts are questions:
+    their windows have ``width`` words, or all words of a shorter question.
+    The first window then also comes with its first word as a placeholder;
+    ``same_head`` says that only the same word may stand there.
     """
     send_package(texts.sparkSession)
 
@@ -91,29 +121,33 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, width: int, a
             ids = batch.column(0)
             for first, words in batch_words(batch.column(1).fill_null(b""), True, _BETWEEN):
                 codes, values, _, bounds = template(words)
-                hashes = window_hashes(codes, width)
-                at = np.arange(len(hashes))
-                text = np.searchsorted(bounds, at, side="right") - 1
-                filled = _sums(values != 0)
-                vague = 2 * (filled[at + width] - filled[at]) > width
-                hashes = np.where(vague, window_hashes(codes + values, width), hashes)
-                good = at + width <= bounds[text + 1]
-                if allowed is not None:
-                    slot = hashes & np.uint64(FILTER_BITS - 1)
-                    good &= (allowed[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-                at = at[good]
-                text = text[good]
-                held = [values[a:a + width] for a in at]
-                yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(first + text)), pa.array(at - bounds[text], pa.int64()),
-                    pa.array(hashes[at].view(np.int64)),
-                    pa.array([v[v != 0].view(np.int64) for v in held], pa.list_(pa.int64())),
-                    pa.array(bounds[text + 1] - bounds[text], pa.int64())],
-                    names=["id", "at", "hash", "values", "n_words"])
+                n_words = np.diff(bounds)
+                forms = [(codes, values, False)]
+                if sizes is None:
+                    forms += [(*form, True) for form in _other_heads(codes, values, bounds)]
+                for size in range(1, width + 1) if sizes is None else sizes:
+                    for codes, values, same_head in forms:
+                        at, text, hashes = _hashed_windows(codes, values, bounds, size, width)
+                        good = np.ones(len(at), bool)
+                        if sizes is None:
+                            good = np.minimum(n_words[text], width) == size
+                        if same_head:
+                            good &= at == bounds[text]
+                        if allowed is not None:
+                            slot = hashes & np.uint64(FILTER_BITS - 1)
+                            good &= (allowed[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+                        at, text, hashes = at[good], text[good], hashes[good]
+                        held = [values[a:a + size] for a in at]
+                        yield pa.RecordBatch.from_arrays([
+                            ids.take(pa.array(first + text)), pa.array(at - bounds[text], pa.int64()),
+                            pa.array(hashes.view(np.int64)),
+                            pa.array([v[v != 0].view(np.int64) for v in held], pa.list_(pa.int64())),
+                            pa.array(n_words[text], pa.int64()), pa.array(np.full(len(at), same_head))],
+                            names=["id", "at", "hash", "values", "n_words", "same_head"])
 
     kind = texts.schema[id_col].dataType.simpleString()
     return texts.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        run, f"id {kind}, at long, hash long, values array<long>, n_words long")
+        run, f"id {kind}, at long, hash long, values array<long>, n_words long, same_head boolean")
 
 
 def _filter_bits(windows: DataFrame) -> np.ndarray:
@@ -136,20 +170,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     counts when at least ``min_words`` of its template words, or all if it has
     fewer, occur in one piece and each placeholder value of the question
     stands for one value of the document and the other way round.  Where a
-    question has more placeholders than plain words, only the same values
-    count.  Questions
-    of fewer than ``width`` words, and null or empty texts, match nothing.
-    Rows with one ``doc_id`` are one document.
+    question has fewer than ``width / 2`` plain words in a window, only the
+    same values count.  Questions of fewer than ``width`` words match as a
+    whole, however short; null and empty texts match nothing.  Rows with one
+    ``doc_id`` are one document.
     """
-    items = reliable_checkpoint(template_windows(benchmark, "item_id", "text", width, None))
-    found = template_windows(docs, id_col, text_col, width, _filter_bits(items))
-    pairs = found.alias("d").join(items.alias("i"), F.col("d.hash") == F.col("i.hash")).select(
+    items = reliable_checkpoint(template_windows(benchmark, "item_id", "text", width))
+    size = F.least(F.lit(width), F.col("n_words"))
+    sizes = [row["size"] for row in items.select(size.alias("size")).distinct().collect()]  # at most ``width`` rows
+    found = template_windows(docs, id_col, text_col, width, sizes, _filter_bits(items))
+    same_head = F.get("d.values", F.lit(0)) == F.get("i.values", F.lit(0))
+    pairs = found.alias("d").join(
+        items.alias("i"), (F.col("d.hash") == F.col("i.hash")) & (~F.col("i.same_head") | same_head)).select(
         F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("i.at").alias("at"), "i.n_words",
         (F.col("d.at") - F.col("i.at")).alias("shift"),
         F.arrays_zip(F.col("i.values").alias("asked"), F.col("d.values").alias("said")).alias("slots"))
     # Windows of one occurrence share the distance between the places in document and question.
     runs = pairs.groupBy("doc_id", "item_id", "shift", "n_words").agg(
-        (F.count_distinct("at") + width - 1).alias("matched_words"),
+        (F.count_distinct("at") + F.first(size) - 1).alias("matched_words"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     n = F.size("slots")
     one_to_one = (F.size(F.array_distinct(F.col("slots.asked"))) == n) & (

@@ -77,6 +77,17 @@ def test_questions_full_of_numbers_leak_as_exact_copies(spark):
     assert [tuple(r) for r in got] == [(1, [10], 11, False)]
 
 
+def test_short_questions_leak_wherever_they_stand(spark):
+    planets, president = "Which planet in our solar system has the most moons?", "Who was the first president of the United States?"
+    days, short = "Days on which planet last longer than its whole year?", "Who wrote the Decameron?"
+    rows = [(1, f"Quiz: (a) {planets} (b) none"), (2, f"As we know George {president[4:]}"), (3, f"No 7) {days}"),
+            (4, f"then they ask {short} and"), (5, "Who wrote the Odyssey?"), (6, f"(b) {president}"), (7, planets)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate([planets, president, days, short])), "item_id long, text string")
+    got = {r.doc_id: (r.item_ids, r.changed) for r in find_leaks(docs, benchmark).collect()}
+    assert got == {1: ([0], False), 3: ([2], False), 4: ([3], False), 6: ([1], False), 7: ([0], False)}
+
+
 def test_repeated_passages_go_except_the_first(spark):
     draw = random.Random(4)
     sentence = lambda: "S" + " ".join(f"w{draw.randrange(10**6)}" for _ in range(12)) + "."
