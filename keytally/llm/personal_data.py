@@ -39,8 +39,9 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9
 LOOSE_HINTS = {"email": r"(?i)dot[\x20)\]]", "ip": "(?i)[0-9a-f]:[0-9a-f]", "phone": r"[0-9][\x20.-][0-9]{4}"}
 
 #: Known endings or beginnings: common top-level domains, card issuers, dialling areas.
+#: Endings that are also English words don't count after a plain "dot".
 GAZETTEER = {
-    "email": r"(?i)(com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu|us|ca|au|jp|nl|ch|at|be|se|pl|br|in)$",
+    "email": r"(?i)(com|org|net|edu|gov|info|io|de|fr|es|uk|eu|ca|au|jp|nl|ch|se|pl|br|(?<!\x20dot\x20)(it|us|at|be|in))$",
     "ip": r"^(?!0|10\.|127\.|255\.)", "card": "^(4|5[1-5]|2[2-7]|3[47]|6)", "phone": r"^(\+[1-9]|\(?[2-9])",
 }
 FOR_WORDS = {
@@ -48,6 +49,8 @@ FOR_WORDS = {
     "card": r"(?i)\b(card|visa|mastercard|amex|credit|debit|payment)\b",
     "phone": r"(?i)\b(phone|tel|telephone|mobile|cell|call|fax|contact|telefon|tel[eé]fono)\b",
 }
+#: Matches of ordinary words, for which an unknown ending is a vote against; elsewhere it is no vote.
+ORDINARY = r"(?i)\x20at\x20.*\x20dot\x20"
 AGAINST_WORDS = r"(?i)\b(isbn|issn|order|invoice|version|serial|part|ticket|patent|page|sku|doi)\b"
 CONTEXT = 40
 _SPAN = "struct<start:int,stop:int,value:string>"
@@ -112,7 +115,7 @@ def _described(text: Column, kind: str, spans: Column, strict: bool) -> Column:
         shape = F.lit("a") if strict else F.when(value.rlike(r"[\[(]"), "b").otherwise("c")
         votes = F.concat_ws(
             "", F.lit(kind + ":"), F.when(sure, "+").otherwise("-" if strict else "0"),
-            F.when(value.rlike(GAZETTEER[kind]), "+").otherwise("-"),
+            F.when(value.rlike(GAZETTEER[kind]), "+").when(value.rlike(ORDINARY), "-").otherwise("0"),
             F.when(before.rlike(AGAINST_WORDS), "-").when(before.rlike(FOR_WORDS[kind]), "+").otherwise("0"),
             shape, F.least(F.floor(F.length(value) / 8), F.lit(4)).cast("string"))
         return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
@@ -129,26 +132,38 @@ def candidate_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _cast(marks: str) -> list[tuple[int, str]]:
+    """The labelers that vote on a span, with their votes."""
+    return [(labeler, vote) for labeler, vote in enumerate(marks[:3]) if vote != "0"]
+
+
 def estimate(counts: dict[str, int], rounds: int = 50) -> dict[str, float]:
     """Probability that spans with each vote pattern are personal data, by expectation-maximisation.
 
     ``counts``: spans per pattern.  Each labeler of a kind has one rate of
-    each vote for true spans and one for false ones, with one made-up vote of
-    each sort so that no rate is zero.
+    each vote for true spans and one for false ones.  Each starts with three
+    made-up votes, two of them right, so that no rate is zero and few spans
+    are judged by their votes.  A labeler that abstains (``0``) says nothing
+    about the span.
     """
     truth = {v: 0.9 if v.split(":")[1][:3].count("+") > v.split(":")[1][:3].count("-") else 0.1 for v in counts}
     for _ in range(rounds):
-        rate, total = defaultdict(lambda: 1.0), defaultdict(lambda: 3.0)
+        rate, total, spans = {}, defaultdict(lambda: 3.0), defaultdict(lambda: 1.0)
+        for votes in counts:
+            kind, marks = votes.split(":")
+            for labeler, _ in _cast(marks):
+                rate |= {(kind, side, labeler, vote): 1.0 + ((vote == "+") == side) for side in (0, 1) for vote in "+-"}
         for votes, n in counts.items():
             kind, marks = votes.split(":")
             for side, share in ((1, truth[votes]), (0, 1 - truth[votes])):
-                for labeler, vote in enumerate(marks[:3]):
+                spans[kind, side] += n * share
+                for labeler, vote in _cast(marks):
                     rate[kind, side, labeler, vote] += n * share
                     total[kind, side, labeler] += n * share
         for votes in counts:
             kind, marks = votes.split(":")
-            odds = math.log(total[kind, 1, 0] / total[kind, 0, 0])
-            for labeler, vote in enumerate(marks[:3]):
+            odds = math.log(spans[kind, 1] / spans[kind, 0])
+            for labeler, vote in _cast(marks):
                 odds += math.log(rate[kind, 1, labeler, vote] / total[kind, 1, labeler])
                 odds -= math.log(rate[kind, 0, labeler, vote] / total[kind, 0, labeler])
             truth[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
@@ -159,25 +174,30 @@ def accepted_votes(counts: dict[str, int]) -> list[str]:
     """Vote patterns of the uncertain spans that the trained classifier takes for personal data.
 
     A naive Bayes model over votes, shape and length learns from the
-    estimated probabilities.  A span also needs one vote for it and none
-    against, and one whose own numbers fail their check is never taken.
+    estimated probabilities, and its odds decide.  Only spans with a vote for
+    them and none against are asked about.  Features that are equally rare on
+    both sides, or hardly seen, leave the odds as they are.
     """
     truth = estimate(counts)
-    seen = defaultdict(lambda: 0.5)
+    seen, every = defaultdict(float), defaultdict(float)
     for votes, n in counts.items():
         kind, marks = votes.split(":")
         for side, share in ((1, truth[votes]), (0, 1 - truth[votes])):
             seen[kind, side] += n * share
-            for feature, value in enumerate(marks):
+            for feature, value in [*_cast(marks), *enumerate(marks[3:], 3)]:
+                seen[kind, side, feature] += n * share
                 seen[kind, side, feature, value] += n * share
+                every[kind, feature] += n * share
+                every[kind, feature, value] += n * share
     taken = []
     for votes in counts:
         kind, marks = votes.split(":")
-        odds = math.log(seen[kind, 1] / seen[kind, 0])
-        for feature, value in enumerate(marks):
-            odds += math.log(seen[kind, 1, feature, value] / seen[kind, 1])
-            odds -= math.log(seen[kind, 0, feature, value] / seen[kind, 0])
-        if odds > 0 and marks[0] == "0" and "-" not in marks[:3] and marks[2] == "+":
+        odds = math.log((seen[kind, 1] + 0.5) / (seen[kind, 0] + 0.5))
+        for feature, value in [*_cast(marks), *enumerate(marks[3:], 3)]:
+            usual = every[kind, feature, value] / every[kind, feature]
+            true, false = ((seen[kind, side, feature, value] + usual) / (seen[kind, side, feature] + 1) for side in (1, 0))
+            odds += math.log(true / false)
+        if odds > 0 and marks[0] == "0" and "-" not in marks[:3] and "+" in marks[:3]:
             taken.append(votes)
     return sorted(taken)
 

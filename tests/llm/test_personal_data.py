@@ -43,3 +43,16 @@ def test_uncertain_spans_need_support():
     counts = {"phone:+++a2": 500, "phone:+-0a1": 20, "phone:0++c1": 60, "phone:0--c1": 300, "phone:---a2": 300}
     assert accepted_votes(counts) == ["phone:0++c1"]
     assert accepted_votes({}) == []
+
+
+def test_one_vote_is_enough_for_uncertain_spans(spark):
+    # Addresses and numbers made up for the test.
+    texts = {"ask for (212) 555-0187 tonight": "ask for [PHONE] tonight",
+             "from 2001:db8:0:0:0:0:0:17 at noon": "from [IP] at noon",
+             "contact jane (at) uni (dot) dk": "contact [EMAIL]",
+             "look at the dot in the middle": None, "look at the dot product": None, "order 212 555 0188": None}
+    sure = ["mail jo@a.com", "phone +1 (171) 555-2028", "+1 (171) 555-2029", "server 8.8.8.8", "8.8.4.4"]
+    for more in ([], sure * 20):
+        docs = spark.createDataFrame([(t, t) for t in [*texts, *more]], "was string, text string")
+        got = {r.was: r.text for r in mask_personal_data(docs).collect()}
+        assert {t: got[t] for t in texts} == {t: masked or t for t, masked in texts.items()}
