@@ -3,10 +3,10 @@
 The corpus is tokenized once.  Counts of words, of subwords and of pairs of
 neighbouring subwords come from all training texts.  The pair counts say what
 tends to follow a subword; attention over the places before it shifts these
-odds between classes of subwords.  Every training text gives windows to fit
-the attention weights, task by task; the weights of the tasks are then
-averaged.  To score, overlapping windows slide over each text, so that every
-subword is predicted once with context before it.
+odds between classes of subwords.  Overlapping windows slide over each text,
+so that every subword is predicted once with context before it.  The windows
+of all training texts fit the attention weights, task by task; the weights of
+the tasks are then averaged.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ RANKS = 2048
 CLASSES, SIZE = 64, 16
 #: Each window predicts STRIDE subwords and sees CONTEXT more before them.
 STRIDE, CONTEXT = 32, 16
-WINDOWS_PER_TEXT, ROUNDS, BATCH, RATE = 2, 2, 32, 0.01
+ROUNDS, BATCH, RATE = 2, 32, 0.01
 #: Logarithms of odds stay below this, so that their sums are finite.
 HIGHEST = np.float32(60)
 #: At most so many words can each have one in so many of all occurrences.
@@ -242,6 +242,14 @@ class Model:
         return n
 
 
+def _window_starts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of consecutive windows that cover every text whole, and where the text of each begins and ends."""
+    per_text = -(-np.diff(bounds) // STRIDE)
+    low, high = np.repeat(bounds[:-1], per_text), np.repeat(bounds[1:], per_text)
+    first = np.repeat(np.cumsum(per_text) - per_text, per_text)
+    return low + (np.arange(len(low)) - first) * STRIDE, low, high
+
+
 def _windows(ranks: np.ndarray, starts: np.ndarray, lows: np.ndarray, highs: np.ndarray, end: int) -> tuple:
     """Windows that predict ``starts .. starts + STRIDE`` of ``ranks``, inside texts ``lows:highs``.
 
@@ -256,7 +264,7 @@ def _windows(ranks: np.ndarray, starts: np.ndarray, lows: np.ndarray, highs: np.
 
 
 def _train(tokens: DataFrame, model: Model) -> None:
-    """Fit ``model`` on windows of every row of ``tokens``, in all tasks at once, and average the results."""
+    """Fit ``model`` on every subword of ``tokens``, in all tasks at once, and average the results."""
     spark = tokens.sparkSession
     end = model.ranks[2 * END + 1]
     for turn in range(ROUNDS):
@@ -270,9 +278,7 @@ def _train(tokens: DataFrame, model: Model) -> None:
                 for batch in _slices(batches):
                     ids, bounds = _joined(batch)
                     random = np.random.default_rng([turn, len(ids)])
-                    low = np.repeat(bounds[:-1], WINDOWS_PER_TEXT)
-                    high = np.repeat(bounds[1:], WINDOWS_PER_TEXT)
-                    starts = low + (random.random(len(low)) * np.maximum(1, high - low - STRIDE + 1)).astype(np.int64)
+                    starts, low, high = _window_starts(bounds)
                     order = random.permutation(len(starts))
                     ranks = own.ranks[ids]
                     for i in range(0, len(order), BATCH):
@@ -296,11 +302,7 @@ def _train(tokens: DataFrame, model: Model) -> None:
 
 def _subword_scores(model: Model, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Natural log-probability of every subword given those before it in its text."""
-    sizes = np.diff(bounds)
-    per_text = -(-sizes // STRIDE)
-    low, high = np.repeat(bounds[:-1], per_text), np.repeat(bounds[1:], per_text)
-    first = np.repeat(np.cumsum(per_text) - per_text, per_text)
-    starts = low + (np.arange(len(low)) - first) * STRIDE
+    starts, low, high = _window_starts(bounds)
     ranks = model.ranks[ids]
     scores = (model.within[ids] + model.rest[model.ranks[_before(ids)], ranks]).astype(np.float64)
     end = model.ranks[2 * END + 1]

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from keytally.llm.attention_scores import CONTEXT, RANKS, STRIDE, Model, score_texts
@@ -58,14 +59,19 @@ def test_following_subwords_add_up_to_one():
     assert np.allclose(after.sum(1), 1, atol=1e-4) and math.isclose(others, 1, rel_tol=1e-4)
 
 
-def test_attention_sees_past_the_neighbour(spark, tokenizer_file):
-    """Words of one of two languages with "x" between them: only attention tells which language comes after an "x"."""
+@pytest.mark.parametrize(("n_texts", "n_words"), [(3000, 40), (100, 3000)])
+def test_attention_sees_past_the_neighbour(spark, tokenizer_file, n_texts, n_words):
+    """Words of one of two languages with "x" between them: only attention tells which language comes after an "x".
+
+    Few long texts teach as much as many short ones.
+    """
     draw = random.Random(4)
     languages = ["the and for with from that this have".split(), "der die das und mit von den ist".split()]
-    texts = [" x ".join(draw.choices(languages[i % 2], k=40)) for i in range(3000)]
+    texts = [" x ".join(draw.choices(languages[i % 2], k=n_words)) for i in range(n_texts)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     held_out = score_texts(docs, tokenizer_file, F.col("doc_id") % 5 != 0).where("held_out")
     score = held_out.agg(F.avg("score")).first()[0]
-    ending = math.log10(1 / 40) + 39 * math.log10(39 / 40)  # a text can end after any word
-    neighbours_only, best = ending - 40 * math.log10(16), ending - math.log10(16) - 39 * math.log10(8)
+    later = n_words - 1
+    ending = math.log10(1 / n_words) + later * math.log10(later / n_words)  # a text can end after any word
+    neighbours_only, best = ending - n_words * math.log10(16), ending - math.log10(16) - later * math.log10(8)
     assert score > (neighbours_only + 2 * best) / 3
