@@ -71,6 +71,33 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     return labelled.select("id", F.least(F.col("id"), F.coalesce("m", F.col("id"))).alias("component"))
 
 
+def follow_to_end(links: DataFrame) -> DataFrame:
+    """Where each chain of links ends: ``node, end, steps``.
+
+    ``links``: columns ``node`` and ``next``, one row per node.  A chain ends at
+    the first node without a link.  Every round lets each open pointer jump to
+    where its target points, which doubles its length, so chains of n links take
+    log2(n) rounds.  As long as a chain is open, the round also closes the part
+    of it that is next to be reached; when a round closes nothing, what is left
+    runs into a loop, has no end and is left out.
+    """
+    current = reliable_checkpoint(links.select(
+        "node", F.col("next").alias("end"), F.lit(1).cast("long").alias("steps"), F.lit(False).alias("closed")))
+    n_open = current.count()
+    while n_open:
+        target = current.select(F.col("node").alias("end"), F.col("end").alias("further"),
+                                F.col("steps").alias("more"), F.col("closed").alias("ends_there"))
+        moved = current.where(~F.col("closed")).join(target, "end", "left").select(
+            "node", F.coalesce("further", "end").alias("end"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.coalesce("ends_there", F.lit(True)).alias("closed"))
+        current = reliable_checkpoint(current.where("closed").unionByName(moved))
+        before, n_open = n_open, current.where(~F.col("closed")).count()
+        if n_open == before:
+            break
+    return current.where("closed").drop("closed")
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 200) -> DataFrame:
     """Stationary PageRank over weighted directed edges; ranks sum to 1.

@@ -5,21 +5,27 @@ Two tagging strategies:
 * a short keyword *list* becomes literal ``contains`` tests inside a
   ``Generate`` (explode), evaluated in the same code-generated stage as the
   scan, with no join at all;
-* a keyword *dictionary table* of any size is matched by an equality join
-  between the keywords and the text's substrings of each keyword length.
-  Spark broadcasts the keywords when their bytes are under its threshold and
-  shuffles on the keyword otherwise; no record is paired with every keyword.
+* a keyword *dictionary table* of any size is matched through one short anchor
+  per keyword: an equality join with the text's pieces of that length finds the
+  few keywords that are then looked for.  Spark broadcasts the keywords when
+  their bytes are under its threshold and shuffles on the anchor otherwise; no
+  record is paired with every keyword.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.keywords import clean_keywords, keyword_hits
 from keytally.functions.text import strip_ws
+from keytally.session import reliable_checkpoint
+
+#: Characters of the piece by which a keyword is found.
+ANCHOR_LENGTH = 3
+
 
 def tag_keywords(df: DataFrame, keywords: Iterable[str], text_col: str = "text",
                  out_col: str = "keyword") -> DataFrame:
@@ -53,29 +59,46 @@ def require_keywords(keywords: DataFrame) -> int:
     return n
 
 
+def _pieces(c: Column, places: Iterable[str]) -> Column:
+    """Distinct pieces of a text, overlapping ones included, that fit one pattern per character."""
+    return F.array_distinct(F.regexp_extract_all(c, F.lit(f"(?s)(?=({''.join(places)}))"), 1))
+
+
+def _any_of(letters: Iterable[str]) -> str:
+    """Pattern of one character out of ``letters``."""
+    return f"[{''.join(f'\\x{{{ord(letter):x}}}' for letter in sorted(letters))}]"
+
+
+def keyword_anchors(keywords: DataFrame) -> DataFrame:
+    """``keywords`` with an ``anchor``: of each keyword's pieces the one that the fewest keywords hold.
+
+    Anchors have ``ANCHOR_LENGTH`` characters, or a shorter keyword's own length.
+    """
+    length = F.length("keyword")
+    pieces = F.when(length >= ANCHOR_LENGTH, _pieces(F.col("keyword"), "." * ANCHOR_LENGTH)).otherwise(F.array("keyword"))
+    held = keywords.select("keyword").distinct().select("keyword", F.explode(pieces).alias("piece"))
+    shared = held.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    anchors = held.join(shared, "piece").groupBy("keyword").agg(F.min(F.struct("n", "piece")).alias("rarest"))
+    return keywords.join(anchors, "keyword").select(*keywords.columns, F.col("rarest.piece").alias("anchor"))
+
+
 def tag_with_dictionary(df: DataFrame, keywords: DataFrame, text_col: str = "text") -> DataFrame:
     """Join records to every dictionary keyword their text contains.
 
     ``keywords`` must hold a ``keyword`` column of distinct, cleaned words
-    (other columns such as ``topic`` ride along).  Every distinct substring of
-    the text whose length equals some keyword's length is made once per
-    record.  The distinct keyword lengths, at most as many as the longest
-    keyword has characters, are read to build the expression.
+    (other columns such as ``topic`` ride along).  A text's short pieces find
+    the keywords anchored at one of them by an equality join; only these are
+    then looked for in the text.  The letters that anchors of each length have
+    at each place are read first, so that most pieces are never made.
     """
-    lengths = sorted(r[0] for r in keywords.select(F.length("keyword").alias("n")).distinct().collect())
-    text = F.col(text_col)
-    n_chars = F.length(text)
-
-    def grams_of(n: int):
-        starts = F.when(n_chars >= F.lit(n), F.sequence(F.lit(1), n_chars - F.lit(n) + 1)).otherwise(
-            F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
-
-    per_length = [grams_of(n) for n in lengths]
-    grams = df.withColumn("_gram", F.explode(F.array_distinct(F.flatten(F.array(*per_length)))))
-    grams = grams.where(F.col("_gram") != F.lit(""))
-    joined = grams.join(keywords, grams["_gram"] == keywords["keyword"], "inner")
-    return joined.drop("_gram")
+    anchored = reliable_checkpoint(keyword_anchors(keywords))
+    letters = anchored.groupBy(F.length("anchor").alias("length")).agg(*[
+        F.collect_set(F.substring("anchor", place, 1)).alias(str(place)) for place in range(1, ANCHOR_LENGTH + 1)])
+    pieces = [_pieces(F.col(text_col), map(_any_of, row[1:row["length"] + 1])) for row in letters.collect()]
+    # Every piece of the concatenation is distinct already: its parts differ in length.
+    found = df.withColumn("_piece", F.explode(F.concat(*pieces) if pieces else F.array().cast("array<string>")))
+    return found.join(anchored, found["_piece"] == anchored["anchor"]).where(
+        F.col(text_col).contains(F.col("keyword"))).drop("_piece", "anchor")
 
 
 def count_by_keyword(tagged: DataFrame, keyword_col: str = "keyword",

@@ -70,6 +70,14 @@ def count_dictionary_lines(lines: DataFrame, dictionary: DataFrame, delimiter: s
     return order_by_keyword(count_by_keyword(tag_with_dictionary(text, keywords)))
 
 
+def keyword_coverage(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(keyword, n_records) for every usable keyword of a dictionary table, zero included."""
+    keywords = dictionary_keywords(dictionary)
+    counts = count_by_keyword(tag_with_dictionary(usable_line_text(lines.select("value")).select("text"), keywords))
+    return keywords.join(counts, "keyword", "left").select(
+        "keyword", F.coalesce("n_records", F.lit(0)).alias("n_records"))
+
+
 # --------------------------------------------------------------------------
 # File jobs: text files in, tab-separated report out
 
@@ -219,11 +227,8 @@ def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dictionary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable dictionary keyword with its line count, zero included."""
-    dictionary = read_table(spark, tables_dir, "keyword_dictionary")
-    keywords = dictionary_keywords(dictionary)
-    counts = count_dictionary_lines(read_table(spark, tables_dir, "tweet_lines"), dictionary)
-    joined = keywords.join(counts, "keyword", "left")
-    return joined.select("keyword", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"))
+    return keyword_coverage(read_table(spark, tables_dir, "tweet_lines"),
+                            read_table(spark, tables_dir, "keyword_dictionary"))
 
 
 def keyword_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,3 +105,32 @@ def test_components_on_long_chains(spark):
         groups.setdefault(find(x), []).append(x)
     expected = {x: min(groups[find(x)]) for x in labels}
     assert got == expected
+
+
+def test_retweet_chains_match_a_walk(spark):
+    """Retweets made up for this test: long and branching chains, loops, a popular tweet, repeated posts."""
+    chain = [(i, i % 5, i + 1 if i < 200 else None) for i in range(1, 201)]
+    branches = [(1000 + i, i % 7, 50 + i % 3) for i in range(40)]
+    missing = [(2000, 1, 9999), (2001, 2, 2000), (2002, 2, 2001)]
+    loops = [(3000, 1, 3001), (3001, 1, 3002), (3002, 1, 3000), (3003, 1, 3000), (3004, 1, 3004), (3005, 1, 3003)]
+    popular = [(5000 + i, i % 90, 4000) for i in range(3000)]
+    rows = chain + branches + missing + loops + popular
+    target = {tweet: retweeted for tweet, _, retweeted in rows}
+    expected = {}
+    for tweet, author, retweeted in rows:
+        steps, at, seen = 0, tweet, set()
+        while target.get(at) is not None and at not in seen:
+            seen.add(at)
+            steps, at = steps + 1, target[at]
+        if retweeted is not None and at not in seen:
+            n, authors, most = expected.get(at, (0, set(), 0))
+            expected[at] = n + 1, authors | {author}, max(most, steps)
+    posts = spark.createDataFrame(rows, "tweet_id long, author_id long, retweet_of long")
+    found = {r.origin_tweet_id: r[1:] for r in graphs.retweet_chain_reach_from_posts(posts).collect()}
+    assert found == {origin: (n, len(authors), most, origin in target)
+                     for origin, (n, authors, most) in expected.items()}
+
+
+def test_no_retweets(spark):
+    posts = spark.createDataFrame([(1, 1, None)], "tweet_id long, author_id long, retweet_of long")
+    assert graphs.retweet_chain_reach_from_posts(posts).collect() == []
