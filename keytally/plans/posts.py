@@ -310,23 +310,21 @@ def word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_frequency_from_posts(feed_posts(spark, tables_dir))
 
 
-def approx_top_words_from_posts(post_table: DataFrame, k: int = 20) -> DataFrame:
-    """(word, n_est): the k most frequent words.
+def approx_top_words_from_posts(post_table: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """(word, n_est): the k most frequent words, out of one sketch per task.
 
-    Counts are exact (a partially aggregated word count), which satisfies
-    any error bound; the top k is taken with a per-partition top-k merge.
+    A task keeps the counts of at least ``tracked`` words, however large the
+    vocabulary, and only these sketches are shuffled.  A count is wrong by at
+    most ``3.5 / tracked`` of all word occurrences.
     """
     words = post_words(post_table.select("tweet_id", "text"))
-    counts = words.groupBy("word").agg(F.count(_one()).alias("n_est"))
-    return counts.orderBy(F.col("n_est").desc(), F.col("word").asc()).limit(k)
+    top = words.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("found")).select(
+        F.col("found.item").alias("word"), F.col("found.count").alias("n_est"))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """(word, n_est): the k most frequent words.
-
-    Counts are exact (a partially aggregated word count), which satisfies
-    any error bound; the top k is taken with a per-partition top-k merge.
-    """
+    """(word, n_est): the k most frequent words, with counts within 0.035 % of all occurrences."""
     return approx_top_words_from_posts(feed_posts(spark, tables_dir), k)
 
 

@@ -20,6 +20,7 @@ from keytally.functions.time import utc_day, utc_floor, utc_hour
 from keytally.operators.sessions import assign_sessions
 from keytally.operators.topk import top_k_per_group
 from keytally.plans.exports import parsed_events
+from keytally.session import reliable_checkpoint
 
 
 def _one():
@@ -80,6 +81,39 @@ def attack_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 180
     return attack_sessions_from_events(parsed_events(spark, tables_dir), gap_seconds)
 
 
+def sources_back_after_block_from_events(events: DataFrame) -> DataFrame:
+    """(src_ip, first_blocked_at, n_let_through, first_let_through_at, last_let_through_at, n_targets).
+
+    One row per source with an event let through strictly after its first
+    blocked one.  Events are summed up per source, hour and target first; single
+    events are only compared within the hour of a source's first block, so a
+    busy source is never gathered in one task.
+    """
+    ev = events.where("src_ip is not null and event_time is not null").select(
+        "src_ip", "event_time", "dst_ip", F.coalesce(fold("action") == "blocked", F.lit(False)).alias("blocked"),
+        utc_hour("event_time").alias("hour"))
+    first = ev.where("blocked").groupBy("src_ip").agg(F.min("event_time").alias("first_blocked_at"))
+    passed = ev.where("not blocked")
+    hours = passed.groupBy("src_ip", "hour", "dst_ip").agg(
+        F.count(_one()).alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    later_hours = hours.join(first, "src_ip").where(F.col("hour") > utc_hour("first_blocked_at"))
+    same_hour = passed.join(first.withColumn("hour", utc_hour("first_blocked_at")), ["src_ip", "hour"]).where(
+        "event_time > first_blocked_at").select("*", F.lit(1).alias("n"), F.col("event_time").alias("first"),
+                                                F.col("event_time").alias("last"))
+    columns = ["src_ip", "first_blocked_at", "dst_ip", "n", "first", "last"]
+    by_target = later_hours.select(columns).unionByName(same_hour.select(columns)).groupBy(*columns[:3]).agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return by_target.groupBy("src_ip", "first_blocked_at").agg(
+        F.sum("n").alias("n_let_through"), F.min("first").alias("first_let_through_at"),
+        F.max("last").alias("last_let_through_at"), F.count("dst_ip").alias("n_targets"))
+
+
+def sources_back_after_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources whose events got through after an earlier event of theirs had been blocked."""
+    events = parsed_events(spark, tables_dir).select("src_ip", "event_time", "dst_ip", "action")
+    return sources_back_after_block_from_events(reliable_checkpoint(events))
+
+
 def severity_protocol_crosstab_from_events(events: DataFrame) -> DataFrame:
     """(severity, protocol, n_events) with both folded."""
     return events.groupBy(fold("severity").alias("severity"), fold("protocol").alias("protocol")).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from keytally.functions.time import utc_day, utc_hour
 from keytally.operators.keywords import count_by_keyword, tag_keywords
 from keytally.plans.line_jobs import with_line_text
 from keytally.session import scratch_path
-from keytally.sources.feed import tweet_state
+from keytally.sources.feed import TWEET_ROW, combine_tweets, live_rows, tweet_changes
+from keytally.sources.keyed_table import KeyedTable
 from keytally.sources.reports import path_exists
 
 FEED_COLUMNS = ["delivery_id", "received_at", "event_kind", "tweet_id", "posted_at", "author_id",
@@ -88,39 +91,42 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Current tweet table: keyed state in the state store, upserts per batch
+# Current tweet table: changes per batch, merged into new versions
+
 
+def tweet_table(spark: SparkSession, table_path: str, retire: Callable[[str], None] | None = None) -> KeyedTable:
+    """The table of tweets in ``table_path``; see :class:`KeyedTable` for ``retire``."""
+    return KeyedTable(spark, table_path, TWEET_ROW, combine_tweets, retire)
 
-def start_tweet_state_merge(stream: DataFrame, table_path: str, checkpoint: str,
+
+def start_tweet_state_merge(stream: DataFrame, table: KeyedTable, checkpoint: str, merge_every: int = 50,
                             trigger_once: bool = False) -> StreamingQuery:
-    """Merge post, metrics and delete deliveries into per-tweet state.
-
-    The state is :func:`keytally.sources.feed.tweet_state` run as a
-    streaming aggregation keyed by tweet_id (kept in the state store); every
-    aggregate is order-free and idempotent, so redeliveries and out-of-order
-    arrival change nothing.  Each batch upserts the tweets it
-    changed: their rows are written under ``batch_id=<n>`` (overwritten on
-    replay), and :func:`read_current_tweets` keeps each tweet's latest row.
+    """Keep ``table`` current from post, metrics and delete deliveries.
+
+    A batch appends what it says about its tweets, so its cost depends on its
+    own size; every ``merge_every`` batches all changes are merged into a new
+    version, which holds nothing of deleted tweets but their ids.  A repeated
+    batch changes nothing.
     """
-    state = tweet_state(stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("tweet_id", "post.author_id", "post.posted_at", "post.text", "retweet_count",
-                            "like_count", "last_received_at", "posted", "deleted")
-        rows.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        table.append(tweet_changes(batch))
+        if (batch_id + 1) % merge_every == 0:
+            table.merge()
 
-    writer = state.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
 
 
-def read_current_tweets(spark: SparkSession, table_path: str) -> DataFrame:
-    """Live tweets (posted, never deleted): the latest upserted row of each tweet_id."""
-    rows = spark.read.parquet(table_path)
-    latest = rows.groupBy("tweet_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "tweet_id"]),
-                                                   F.col("batch_id")).alias("r")).select("tweet_id", "r.*")
-    live = latest.where(F.col("posted") & ~F.col("deleted"))
-    return live.select("tweet_id", "author_id", "posted_at", "text", "retweet_count", "like_count",
-                       "last_received_at")
+def run_tweet_state_merge(stream: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+    """Apply all deliveries that have landed since the last run, and merge them."""
+    start_tweet_state_merge(stream, table, checkpoint, trigger_once=True).awaitTermination()
+    table.merge()
+
+
+def read_current_tweets(table: KeyedTable) -> DataFrame:
+    """Live tweets (posted, never deleted)."""
+    return live_rows(table.read())
 
 
 # --------------------------------------------------------------------------
@@ -259,9 +265,9 @@ def delivery_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tweet_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current table of live tweets merged from the feed; returns the table."""
     root = scratch_path(spark, "tweet_state_merge")
-    q = start_tweet_state_merge(_feed_stream(spark, tables_dir), f"{root}/table", f"{root}/checkpoint", True)
-    q.awaitTermination()
-    return read_current_tweets(spark, f"{root}/table")
+    table = tweet_table(spark, f"{root}/table")
+    run_tweet_state_merge(_feed_stream(spark, tables_dir), table, f"{root}/checkpoint")
+    return read_current_tweets(table)
 
 
 def streaming_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

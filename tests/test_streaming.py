@@ -36,7 +36,7 @@ def test_feed_jobs_survive_restart(spark, small_dir, tmp_out):
         s = _stream_of(spark, landing, feed.schema)
         feed_jobs.start_delivery_ingest(s, roots["ingest"] + "/t", roots["ingest"] + "/c", True).awaitTermination()
         s = _stream_of(spark, landing, feed.schema)
-        feed_jobs.start_tweet_state_merge(s, roots["state"] + "/t", roots["state"] + "/c", True).awaitTermination()
+        feed_jobs.run_tweet_state_merge(s, feed_jobs.tweet_table(spark, roots["state"] + "/t"), roots["state"] + "/c")
         s = _stream_of(spark, landing, feed.schema)
         feed_jobs.start_post_counts(s, roots["counts"] + "/t", roots["counts"] + "/c",
                                     trigger_once=True).awaitTermination()
@@ -53,7 +53,7 @@ def test_feed_jobs_survive_restart(spark, small_dir, tmp_out):
     assert landed.count() == full.select("delivery_id").distinct().count()
     assert landed.select("delivery_id").distinct().count() == landed.count()
 
-    live = feed_jobs.read_current_tweets(spark, roots["state"] + "/t")
+    live = feed_jobs.read_current_tweets(feed_jobs.tweet_table(spark, roots["state"] + "/t"))
     assert rows_of(live.collect()) == rows_of(live_tweets(full).collect())
 
     batch_posts = post_reports.keyword_posts(post_reports.posts(full))
