@@ -8,11 +8,31 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 _SENT: set[str] = set()
+#: What this Python worker keeps between tasks, and the stage they belong to.
+_KEPT: dict = {"stage": None, "objects": {}}
+
+
+def enter_stage() -> None:
+    """Give back what tasks of another stage have left in this Python worker."""
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if stage != _KEPT["stage"]:
+        _KEPT.update(stage=stage, objects={})
+
+
+def kept_in_stage(make: Callable, *args):
+    """``make(*args)``, made once per Python worker and stage."""
+    enter_stage()
+    key = make, *args
+    if key not in _KEPT["objects"]:
+        _KEPT["objects"][key] = make(*args)
+    return _KEPT["objects"][key]
 
 
 def send_package(spark: SparkSession) -> None:
@@ -50,6 +70,7 @@ def with_text_columns(docs: DataFrame, text_col: str, schema: str,
     fields = list(to_arrow_schema(new))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enter_stage()
         compute = start()
         for batch in batches:
             values = compute(batch.column(batch.num_columns - 1).fill_null(b""))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keytally.llm.columns import with_text_columns
+from keytally.llm.columns import kept_in_stage, with_text_columns
 from keytally.session import scratch_path
 from keytally.sources.lines import read_table
 
@@ -84,10 +83,9 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
-@cache
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per Python worker, with the words it has seen."""
-    return WordTokenizer(path)
+    """One tokenizer for all tasks of a stage in a Python worker, with the words it has seen."""
+    return kept_in_stage(WordTokenizer, path)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, text_col: str = "text") -> DataFrame:
