@@ -33,6 +33,8 @@ from keytally.sources.lines import read_table
 CLASSES = 4
 #: Rounds of comparisons with central sets before what is left is compared pair by pair.
 CENTRAL_ROUNDS = 3
+#: Sets of one group that are compared with each other in one task.
+BLOCK_SETS = 500
 
 
 def shingle_sets(docs: DataFrame, width: int, whole: bool, text_col: str = "text") -> DataFrame:
@@ -117,17 +119,27 @@ def _links(pairs: DataFrame, candidates: DataFrame, sets: DataFrame, percent: in
 def _links_within_groups(rows: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of one ``key`` in ``rows`` that are not yet connected.
 
-    Only pairs that turn out to be alike leave the join, each at the first
-    shingle that both prefixes hold.
+    Large groups are dealt into blocks, and every block meets every other in a
+    cell of its own, so that no task gets a whole group.  Only pairs that turn
+    out to be alike leave the join, each at the first shingle that both prefixes
+    hold.
     """
-    full = rows.select("key", "set_id", "n", "reach", "component").join(
-        candidates.select("set_id", "keys", "other_keys"), "set_id").join(sets.select("set_id", "shingles"), "set_id")
+    blocks = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n_blocks"))
+    narrow = rows.select("key", "set_id", "n", "reach", "component").join(blocks, "key").withColumn(
+        "block", F.pmod(F.hash("set_id"), "n_blocks"))
+    full = reliable_checkpoint(narrow.join(candidates.select("set_id", "keys", "other_keys"), "set_id").join(
+        sets.select("set_id", "shingles"), "set_id"))
+    others = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    # Dealt out here, because cells are of bounded size: splitting them further would only make tiny tasks.
+    left = full.withColumn("other", others).repartition("key", "block", "other")
+    right = full.withColumnRenamed("block", "other").withColumn("block", others).repartition("key", "block", "other")
     alike = F.expr(f"""
-        a.key = b.key and a.set_id < b.set_id and a.component != b.component and a.n <= b.reach and b.n <= a.reach
+        a.key = b.key and a.block = b.block and a.other = b.other
+        and a.set_id < b.set_id and a.component != b.component and a.n <= b.reach and b.n <= a.reach
         and case when not arrays_overlap(a.other_keys, b.other_keys) then false
                  when get(array_intersect(a.keys, b.keys), 0) != a.key then false
                  else {100 + percent} * size(array_intersect(a.shingles, b.shingles)) >= {percent} * (a.n + b.n) end""")
-    return full.alias("a").join(full.alias("b"), alike).select(
+    return left.alias("a").join(right.alias("b"), alike).select(
         F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
 
 

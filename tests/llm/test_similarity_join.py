@@ -50,6 +50,23 @@ def test_groups_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows)
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    """Texts made up for this test: 120 that share rare words, some of them just alike enough."""
+    monkeypatch.setattr("keytally.llm.similarity_join.BLOCK_SETS", 7)
+    monkeypatch.setattr("keytally.llm.similarity_join.CENTRAL_ROUNDS", 0)
+    draw = random.Random(8)
+    base = [f"rare{i}" for i in range(90)]
+    rows = []
+    for i in range(120):
+        words = list(base)
+        for _ in range(draw.randrange(1, 4)):
+            words[draw.randrange(90)] = f"own{draw.randrange(400)}"
+        rows.append((i, " ".join(words), None, None))
+    got = link_similar(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in got}
+    assert found == expected(rows) and len({group for _, group in found.values()}) > 1
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(i, t, "x", "y") for i, t in enumerate(made_up_texts())]
     kept = keep_one_of_each(spark.createDataFrame(rows, SCHEMA))
