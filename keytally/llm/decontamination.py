@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.llm.columns import send_package
@@ -162,7 +162,7 @@ def _filter_bits(windows: DataFrame) -> np.ndarray:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               width: int = 8, min_words: int = 13) -> DataFrame:
+               width: int = 8, min_words: int = 13, least_words: int = 1) -> DataFrame:
     """Documents that hold benchmark questions, with the questions' ids.
 
     Returns ``doc_id``, ``item_ids``, ``matched_words`` (of the best match)
@@ -172,10 +172,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     stands for one value of the document and the other way round.  Where a
     question has fewer than ``width / 2`` plain words in a window, only the
     same values count.  Questions of fewer than ``width`` words match as a
-    whole, however short; null and empty texts match nothing.  Rows with one
-    ``doc_id`` are one document.
+    whole, however short; those of fewer than ``least_words`` are not looked for.
+    Null and empty texts match nothing.  Rows with one ``doc_id`` are one document.
     """
-    items = reliable_checkpoint(template_windows(benchmark, "item_id", "text", width))
+    items = reliable_checkpoint(template_windows(benchmark, "item_id", "text", width).where(
+        F.col("n_words") >= least_words))
     size = F.least(F.lit(width), F.col("n_words"))
     sizes = [row["size"] for row in items.select(size.alias("size")).distinct().collect()]  # at most ``width`` rows
     found = template_windows(docs, id_col, text_col, width, sizes, _filter_bits(items))
@@ -185,8 +186,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("i.at").alias("at"), "i.n_words",
         (F.col("d.at") - F.col("i.at")).alias("shift"),
         F.arrays_zip(F.col("i.values").alias("asked"), F.col("d.values").alias("said")).alias("slots"))
-    # Windows of one occurrence share the distance between the places in document and question.
-    runs = pairs.groupBy("doc_id", "item_id", "shift", "n_words").agg(
+    # Windows of one piece share the distance between the places in document and question, and leave no gap.
+    by_place = Window.partitionBy("doc_id", "item_id", "shift").orderBy("at")
+    pieces = pairs.withColumn("piece", F.col("at") - F.dense_rank().over(by_place))
+    runs = pieces.groupBy("doc_id", "item_id", "shift", "piece", "n_words").agg(
         (F.count_distinct("at") + F.first(size) - 1).alias("matched_words"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     n = F.size("slots")
@@ -199,10 +202,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         F.max_by("changed", "matched_words").alias("changed"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark question, with all their columns."""
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked"))
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leaked"]), "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 5) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark question, with all their columns.
+
+    Questions of fewer than ``least_words`` template words, such as "Yes", also
+    stand in ordinary texts and remove nothing.  Rows are judged by their texts,
+    so ids may be null or repeated.
+    """
+    digest = F.md5("text")
+    leaks = find_leaks(docs.select(digest.alias("digest"), "text"), benchmark, "digest", least_words=least_words)
+    return docs.join(leaks.select(F.col("doc_id").alias("leaked")), F.md5(docs["text"]) == F.col("leaked"), "left_anti")
 
 
 def leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
