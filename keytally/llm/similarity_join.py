@@ -34,7 +34,7 @@ CLASSES = 4
 #: Rounds of comparisons with central sets before what is left is compared pair by pair.
 CENTRAL_ROUNDS = 3
 #: Sets of one group that are compared with each other in one task.
-BLOCK_SETS = 500
+BLOCK_SETS = 3000
 
 
 def shingle_sets(docs: DataFrame, width: int, whole: bool, text_col: str = "text") -> DataFrame:
@@ -119,28 +119,37 @@ def _links(pairs: DataFrame, candidates: DataFrame, sets: DataFrame, percent: in
 def _links_within_groups(rows: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of one ``key`` in ``rows`` that are not yet connected.
 
-    Large groups are dealt into blocks, and every block meets every other in a
-    cell of its own, so that no task gets a whole group.  Only pairs that turn
-    out to be alike leave the join, each at the first shingle that both prefixes
-    hold.
+    By now most sets of a large group are connected, so only those outside its
+    largest component are compared with all.  Both sides are dealt into blocks,
+    which meet in cells of bounded size.  Shingles are shortened to half here; the
+    pairs that may be alike are then compared in full.
     """
-    blocks = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n_blocks"))
-    narrow = rows.select("key", "set_id", "n", "reach", "component").join(blocks, "key").withColumn(
-        "block", F.pmod(F.hash("set_id"), "n_blocks"))
-    full = reliable_checkpoint(narrow.join(candidates.select("set_id", "keys", "other_keys"), "set_id").join(
-        sets.select("set_id", "shingles"), "set_id"))
-    others = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    # Dealt out here, because cells are of bounded size: splitting them further would only make tiny tasks.
-    left = full.withColumn("other", others).repartition("key", "block", "other")
-    right = full.withColumnRenamed("block", "other").withColumn("block", others).repartition("key", "block", "other")
-    alike = F.expr(f"""
-        a.key = b.key and a.block = b.block and a.other = b.other
-        and a.set_id < b.set_id and a.component != b.component and a.n <= b.reach and b.n <= a.reach
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    groups = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n_sets")).select(
+        "key", F.col("main.component").alias("main"),
+        F.ceil((F.col("n_sets") - F.col("main.n")) / BLOCK_SETS).cast("int").alias("n_left"),
+        F.ceil(F.col("n_sets") / BLOCK_SETS).cast("int").alias("n_right"))
+    short = sets.select("set_id", F.array_distinct(F.transform(
+        "shingles", lambda x: (x % (2**31 - 1)).cast("int"))).alias("shingles"))
+    full = reliable_checkpoint(rows.select("key", "set_id", "n", "reach", "component").join(groups, "key").join(
+        candidates.select("set_id", "keys", "other_keys"), "set_id").join(short, "set_id"))
+
+    def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
+        # Dealt out here: cells have a bounded size, and splitting them further would only make tiny tasks.
+        return frame.withColumn(own, F.pmod(F.hash("set_id"), f"n_{own}")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1))).repartition("key", "left", "right")
+
+    outside = full.where("component != main")
+    may_be_alike = F.expr(f"""
+        a.key = b.key and a.left = b.left and a.right = b.right and a.component != b.component
+        and (b.component = b.main or a.set_id < b.set_id) and a.n <= b.reach and b.n <= a.reach
         and case when not arrays_overlap(a.other_keys, b.other_keys) then false
                  when get(array_intersect(a.keys, b.keys), 0) != a.key then false
-                 else {100 + percent} * size(array_intersect(a.shingles, b.shingles)) >= {percent} * (a.n + b.n) end""")
-    return left.alias("a").join(right.alias("b"), alike).select(
+                 else {100 + percent} * (size(array_intersect(a.shingles, b.shingles)) + a.n - size(a.shingles)
+                                         + b.n - size(b.shingles)) >= {percent} * (a.n + b.n) end""")
+    pairs = dealt(outside, "left", "right").alias("a").join(dealt(full, "right", "left").alias("b"), may_be_alike).select(
         F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
+    return _links(pairs, candidates, sets, percent)
 
 
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
