@@ -125,7 +125,8 @@ def _links_within_groups(rows: DataFrame, candidates: DataFrame, sets: DataFrame
     pairs that may be alike are then compared in full.
     """
     parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
-    groups = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n_sets")).select(
+    groups = parts.groupBy("key").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n_sets")).select(
         "key", F.col("main.component").alias("main"),
         F.ceil((F.col("n_sets") - F.col("main.n")) / BLOCK_SETS).cast("int").alias("n_left"),
         F.ceil(F.col("n_sets") / BLOCK_SETS).cast("int").alias("n_right"))
@@ -147,7 +148,8 @@ def _links_within_groups(rows: DataFrame, candidates: DataFrame, sets: DataFrame
                  when get(array_intersect(a.keys, b.keys), 0) != a.key then false
                  else {100 + percent} * (size(array_intersect(a.shingles, b.shingles)) + a.n - size(a.shingles)
                                          + b.n - size(b.shingles)) >= {percent} * (a.n + b.n) end""")
-    pairs = dealt(outside, "left", "right").alias("a").join(dealt(full, "right", "left").alias("b"), may_be_alike).select(
+    pairs = dealt(outside, "left", "right").alias("a").join(
+        dealt(full, "right", "left").alias("b"), may_be_alike).select(
         F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
     return _links(pairs, candidates, sets, percent)
 
