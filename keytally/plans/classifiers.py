@@ -4,9 +4,8 @@ Sport classifier: a tweet's words (hashed Unicode words of the lower-cased
 text, IDF-weighted) plus one flag per default keyword contained in the text,
 into a multinomial logistic regression.  A validation fifth of the training
 tweets decides, separately for tweets where the substring rule finds no
-keyword, one keyword or several, whether the model or the rule answers, so
-the model only overrides the rule where it measurably does better (it does
-where several keywords match and the rule's first-match guess is weak).
+keyword, one keyword or several, whether the model or the rule answers.  The
+saved pipeline holds that choice.
 
 Attack-type classifier: hashed categorical fields, numeric fields and
 payload words into a multinomial logistic regression, with a majority-class
@@ -48,7 +47,6 @@ class Trained:
     accuracy: float
     baseline_accuracy: float
     model_path: str | None = None
-    classifier: object = None
 
 
 def _text_features(df: DataFrame) -> DataFrame:
@@ -95,46 +93,36 @@ def _rule_columns(df: DataFrame) -> DataFrame:
         "situation", F.when(n_found == 0, "none").when(n_found == 1, "single").otherwise("several"))
 
 
-@dataclass
-class SportClassifier:
-    """A fitted text model plus, per rule situation, whether the model or the rule answers."""
-    model: PipelineModel
-    use_model: dict
-    rule_score: dict
-
-    def predict(self, df: DataFrame, id_cols: list[str]) -> DataFrame:
-        feats = _rule_columns(_text_features(df))
-        pred = _predictions(self.model, feats, id_cols + ["rule", "situation"], "model_sport")
-        choose = F.lit(False)
-        for situation, flag in self.use_model.items():
-            if flag:
-                choose = choose | (F.col("situation") == F.lit(situation))
-        rule_score = F.lit(0.5)
-        for situation, value in self.rule_score.items():
-            rule_score = F.when(F.col("situation") == F.lit(situation), F.lit(value)).otherwise(rule_score)
-        return pred.select(*id_cols, F.when(choose, F.col("model_sport")).otherwise(F.col("rule")).alias("sport"),
-                           F.when(choose, F.col("score")).otherwise(rule_score).alias("score"))
-
-
-def fit_sport_classifier(train: DataFrame) -> SportClassifier:
-    """Fit on labelled posts; a fifth of them (tweet_id % 5 = 1) picks model or rule per situation.
-
-    The model answers in a situation only when its validation accuracy there
-    beats the rule's by at least one standard error of the rule's accuracy.
+def fit_sport_classifier(train: DataFrame) -> PipelineModel:
+    """A pipeline that gives each post its ``sport``, by the text model or by the substring rule.
+
+    A fifth of the labelled posts (tweet_id % 5 = 1) tells in which of the rule's
+    situations a model fitted on the others is right more often than the rule.
+    There the model answers, fitted anew on all of them.
     """
     slot = F.pmod(F.col("tweet_id"), F.lit(5))
-    fit_part, valid = train.where(slot != 1), train.where(slot == 1)
-    model = _sport_pipeline().fit(_text_features(fit_part))
-    v = _rule_columns(_text_features(valid))
-    v = _predictions(model, v, ["label", "rule", "situation"], "model_sport")
+    tried = _sport_pipeline().fit(_text_features(train.where(slot != 1)))
+    v = _rule_columns(_text_features(train.where(slot == 1)))
+    v = _predictions(tried, v, ["label", "rule", "situation"], "model_sport")
     stats = v.groupBy("situation").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("model_sport") == F.col("label")).cast("double")).alias("m"),
-        F.avg((F.col("rule") == F.col("label")).cast("double")).alias("r")).collect()
-    use_model = {row["situation"]: row["m"] > row["r"] + (row["r"] * (1.0 - row["r"]) / row["n"]) ** 0.5
-                 for row in stats}
-    rule_score = {row["situation"]: float(row["r"]) for row in stats}
-    return SportClassifier(model, use_model, rule_score)
+        F.avg((F.col("model_sport") == F.col("label")).cast("double")).alias("model"),
+        F.avg((F.col("rule") == F.col("label")).cast("double")).alias("rule")).collect()
+    better = ", ".join(f"'{row['situation']}'" for row in stats if row["model"] > row["rule"])
+    by_model = f"situation IN ({better})" if better else "false"
+    rule_score = " ".join(f"WHEN '{row['situation']}' THEN double({row['rule']!r})" for row in stats)
+    rule_score = f"CASE situation {rule_score} ELSE 0.5D END" if stats else "0.5D"
+    model = _sport_pipeline().fit(_text_features(train))
+    names = IndexToString(inputCol="prediction", outputCol="model_sport", labels=model.stages[0].labels)
+    choice = SQLTransformer(statement=f"SELECT *, {by_model} AS by_model, IF({by_model}, model_sport, rule) AS sport, "
+                                      f"{rule_score} AS rule_score FROM __THIS__")
+    return PipelineModel([*model.stages, names, choice])
+
+
+def predict_sports(model: PipelineModel, post_rows: DataFrame, id_cols: list[str]) -> DataFrame:
+    """``id_cols``, ``sport`` and ``score`` of posts (``text``) from the fitted or loaded pipeline."""
+    scored = model.transform(_rule_columns(_text_features(post_rows)))
+    score = F.when(F.col("by_model"), F.array_max(vector_to_array("probability"))).otherwise(F.col("rule_score"))
+    return scored.select(*id_cols, "sport", score.alias("score"))
 
 
 def train_sport_classifier(spark: SparkSession, tables_dir: str, save: bool = True) -> Trained:
@@ -142,19 +130,16 @@ def train_sport_classifier(spark: SparkSession, tables_dir: str, save: bool = Tr
     _, labelled = labelled_posts(spark, tables_dir)
     labelled = reliable_checkpoint(labelled)
     held = F.pmod(F.col("tweet_id"), F.lit(5)) == F.lit(0)
-    clf = fit_sport_classifier(labelled.where(~held))
-    heldout = labelled.where(held)
-    pred = clf.predict(heldout, ["tweet_id", "label", "text"])
+    model = fit_sport_classifier(labelled.where(~held))
+    pred = predict_sports(model, labelled.where(held), ["tweet_id", "label", "text"])
     base = first_matched_keyword(lower_text("text"), clean_keywords(DEFAULT_KEYWORDS), "none")
     acc = pred.agg(F.avg((F.col("sport") == F.col("label")).cast("double")).alias("a"),
                    F.avg((base == F.col("label")).cast("double")).alias("b")).first()
     path = None
     if save:
         path = scratch_path(spark, "sport_classifier") + "/model"
-        clf.model.write().overwrite().save(path)
-    trained = Trained(clf.model, pred.select("tweet_id", "sport", "score"), acc["a"] or 0.0, acc["b"] or 0.0, path)
-    trained.classifier = clf
-    return trained
+        model.write().overwrite().save(path)
+    return Trained(model, pred.select("tweet_id", "sport", "score"), acc["a"] or 0.0, acc["b"] or 0.0, path)
 
 
 def sport_classifier_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +151,7 @@ def sport_classifier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(tweet_id, sport, score) for every post, from the classifier trained on labelled posts."""
     trained = train_sport_classifier(spark, tables_dir)
     all_posts, _ = labelled_posts(spark, tables_dir)
-    return trained.classifier.predict(all_posts.withColumn("label", F.lit(None).cast("string")), ["tweet_id"])
+    return predict_sports(trained.model, all_posts, ["tweet_id"])
 
 
 # --------------------------------------------------------------------------
@@ -205,9 +190,9 @@ def train_attack_type_classifier(spark: SparkSession, tables_dir: str, save: boo
     """Fit on events with byte_offset % 5 != 0; report on the held-out fifth.
 
     One of the four training fifths (byte_offset % 5 = 1) validates a model
-    fitted on the others.  If that beats always answering the most common type
-    by two standard errors, a model fitted on all training events answers;
-    otherwise their most common type does.  The saved pipeline is what answers.
+    fitted on the others.  If that is right more often than always answering the
+    most common type, a model fitted on all training events answers; otherwise
+    their most common type does.  The saved pipeline is what answers.
     """
     # Fitting, validating and reporting all read the parsed events: write them once.
     ev = reliable_checkpoint(_event_features(parsed_events(spark, tables_dir)).where(
@@ -217,13 +202,9 @@ def train_attack_type_classifier(spark: SparkSession, tables_dir: str, save: boo
     v = _predictions(_attack_pipeline().fit(ev.where(slot >= 2)), valid, ["label"], "attack_type")
     counts = train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first()
     majority = counts["label"] if counts else ATTACK_TYPES[0]
-    v_acc = v.agg(F.avg((F.col("attack_type") == F.col("label")).cast("double")).alias("m"),
-                  F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("b"),
-                  F.count(F.lit(1)).alias("n")).first()
-    # The model must beat the majority answer by two standard errors.
-    b = v_acc["b"] or 0.0
-    margin = 2.0 * (b * (1.0 - b) / max(v_acc["n"], 1)) ** 0.5
-    if (v_acc["m"] or 0.0) > b + margin:
+    right = v.agg(F.avg((F.col("attack_type") == F.col("label")).cast("double")).alias("model"),
+                  F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("majority")).first()
+    if (right["model"] or 0.0) > (right["majority"] or 0.0):
         model = _attack_pipeline().fit(train)
         pred = _predictions(model, heldout, ["file_name", "byte_offset", "label"], "attack_type")
     else:
@@ -256,6 +237,6 @@ def run_sport_classifier_scoring(spark: SparkSession, tables_dir: str, table_pat
     """
     trained = train_sport_classifier(spark, tables_dir)
     all_posts, _ = labelled_posts(spark, tables_dir)
-    scored = trained.classifier.predict(all_posts.withColumn("label", F.lit(None).cast("string")), ["tweet_id"])
+    scored = predict_sports(trained.model, all_posts, ["tweet_id"])
     scored.write.mode("errorifexists").parquet(table_path)
     return trained

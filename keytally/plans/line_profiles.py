@@ -62,3 +62,33 @@ def keyword_count_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFr
     lines = read_table(spark, tables_dir, "tweet_lines").select(landing_day().alias("landing_day"), "value")
     tagged = tag_keywords(with_line_text(lines).select("landing_day", "text"), DEFAULT_KEYWORDS)
     return tagged.groupBy("landing_day", "keyword").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def _spellings(keyword: str) -> tuple[list[str], list[str]]:
+    """The keyword with two neighbouring letters swapped, and in two words."""
+    cuts = range(1, len(keyword))
+    swapped = {keyword[:i - 1] + keyword[i] + keyword[i - 1] + keyword[i + 1:] for i in cuts} - {keyword}
+    return sorted(swapped), [f"{keyword[:i]} {keyword[i:]}" for i in cuts]
+
+
+def missed_spellings(lines: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """(keyword, spelling, n_records): lines without a keyword that have it one edit away or in two words."""
+    text = with_line_text(lines.select("value")).select("text", unicode_words("text").alias("words"))
+    pairs = F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.concat_ws(
+        " ", F.get("words", i - 1), F.get("words", i)))
+    forms = text.where(F.size("words") > 0).select("text", F.explode(F.array_distinct(F.concat(
+        "words", F.when(F.size("words") > 1, pairs).otherwise(F.array().cast("array<string>"))))).alias("spelling"))
+
+    def found(keyword: str):
+        swapped, split = _spellings(keyword)
+        form = F.col("spelling")
+        near = (F.levenshtein(form, F.lit(keyword), 1) == 1) & ~form.contains(" ")
+        return F.when((near | form.isin(swapped + split)) & ~F.col("text").contains(keyword), F.lit(keyword))
+
+    hits = forms.select("spelling", F.explode(F.array(*map(found, clean_keywords(keywords)))).alias("keyword"))
+    return hits.where("keyword is not null").groupBy("keyword", "spelling").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def missed_keyword_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelt and split forms of the keywords in lines that the keyword count misses."""
+    return missed_spellings(read_table(spark, tables_dir, "tweet_lines"))

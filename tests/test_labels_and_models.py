@@ -37,7 +37,10 @@ def test_agreement_and_conflicts(spark, tmp_out):
 
 def test_sport_classifier_quality(spark, small_dir):
     tables = os.path.join(os.path.dirname(small_dir), "sf0.01")
-    trained = classifiers.train_sport_classifier(spark, tables, save=False)
+    trained = classifiers.train_sport_classifier(spark, tables)
+    loaded = classifiers.predict_sports(PipelineModel.load(trained.model_path),
+                                        classifiers.labelled_posts(spark, tables)[0], ["tweet_id"])
+    assert trained.heldout.select("tweet_id", "sport").exceptAll(loaded.select("tweet_id", "sport")).isEmpty()
     assert trained.accuracy >= trained.baseline_accuracy - 0.02
     pred = trained.heldout.collect()
     assert all(r.sport in classifiers.SPORTS and 0.0 <= r.score <= 1.0 for r in pred)
