@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
@@ -23,7 +24,10 @@ def enter_stage() -> None:
     task = TaskContext.get()
     stage = task.stageId() if task else None
     if stage != _KEPT["stage"]:
+        held = bool(_KEPT["objects"])
         _KEPT.update(stage=stage, objects={})
+        if held:
+            gc.collect()  # they may refer to themselves, and tasks on arrays hardly ever collect
 
 
 def kept_in_stage(make: Callable, *args):
