@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keytally.llm.columns import send_package
 from keytally.llm.words import Words, batch_words, byte_set, span_hashes
+from keytally.session import reliable_checkpoint
 from keytally.sources.lines import read_table
 
 _STOPS = byte_set(b".!?")
@@ -130,8 +131,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        F.xxhash64(id_col, text_col).alias("key"))
     runs = sentence_runs(docs, sentences, min_words)
     place = F.struct("doc_id", "key", "at")
-    repeated = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        "first != last").drop("last")
+    # Written, so that Spark can send them to all tasks or split the tasks of very common passages.
+    repeated = reliable_checkpoint(runs.groupBy("hash").agg(
+        F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"))
     later = runs.join(repeated, "hash").where(place != F.col("first")).groupBy("doc_id", "key").agg(
         F.collect_set(F.struct("at", "n")).alias("runs"), F.sort_array(F.collect_set("first.doc_id")).alias("first_doc_ids"))
     hit = docs.alias("d").join(later.alias("l"), F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) &
