@@ -12,14 +12,13 @@ the tasks are then averaged.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.llm.columns import with_text_columns
+from keytally.llm.columns import enter_stage, kept_in_stage, with_text_columns
 from keytally.llm.packing import _PLAIN, WordTokenizer, default_tokenizer
 from keytally.llm.words import span_hashes
 from keytally.session import reliable_checkpoint, scratch_path
@@ -37,6 +36,8 @@ ROUNDS, BATCH, RATE = 2, 32, 0.01
 HIGHEST = np.float32(60)
 #: At most so many words can each have one in so many of all occurrences.
 FREQUENT = 1 << 16
+#: Where the vector of each class lies when all are laid end to end.
+_PLACES = np.arange(CLASSES * SIZE).reshape(CLASSES, SIZE)
 
 
 class _Subwords(WordTokenizer):
@@ -62,23 +63,22 @@ _SYMBOLS = 2 * (END + 1 + 256)
 _END = np.array([2 * END + 1], "<u4").tobytes()
 
 
-@cache
-def _subwords(path: str) -> _Subwords:
-    return _Subwords(path)
-
-
 def tokenize_lower(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with ``ids``: the subwords of its lower-cased text and an end, packed in 32 bits each."""
 
     def start():
-        subwords = _subwords(tokenizer_file)
+        subwords = kept_in_stage(_Subwords, tokenizer_file)
         return lambda texts: {"ids": [subwords.ids(t.lower()) + _END for t in texts.to_pylist()]}
 
     return with_text_columns(docs, "text", "ids binary", start)
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of a few rows, as the arrays made of their ids are much larger than these."""
+    """The batches in parts of a few rows, as the arrays made of their ids are much larger than these.
+
+    What tokenizing has left in this Python worker is given back first.
+    """
+    enter_stage()
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
@@ -143,6 +143,11 @@ def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (rows.reshape(-1, rows.shape[-1]) @ matrix).reshape(*rows.shape[:-1], -1)
 
 
+def _limited(logs: np.ndarray) -> np.ndarray:
+    """``logs``, changed in place so that none is above ``HIGHEST``."""
+    return np.minimum(logs, HIGHEST, out=logs) if logs.max() > HIGHEST else logs
+
+
 def _classes(pairs: np.ndarray) -> np.ndarray:
     """A class for every rank, shared by those with similar neighbours: spherical k-means from the first ranks."""
     near = np.sqrt(np.concatenate([pairs, pairs.T], 1)).astype(np.float32)
@@ -182,7 +187,7 @@ class Model:
 
     def load(self, flat: np.ndarray) -> None:
         ends = np.cumsum([w.size for w in self.weights])
-        self.weights = [p.reshape(w.shape).astype(np.float32)
+        self.weights = [p.reshape(w.shape).astype(np.float32, copy=False)
                         for p, w in zip(np.split(flat, ends[:-1]), self.weights, strict=True)]
 
     def forward(self, seen: np.ndarray) -> tuple:
@@ -191,54 +196,60 @@ class Model:
         The odds are logarithms; the sums are not.
         """
         embed, place, query, key, value, out = self.weights
-        x = embed[self.classes[seen]] + place
+        classes = self.classes[seen]
+        x = np.take(embed, classes, 0)
+        x += place
         late = x[:, CONTEXT:]
         q, k, v = _times(late, query / np.float32(SIZE ** 0.5)), _times(x, key), _times(x, value)
         scores = q @ k.transpose(0, 2, 1)
         scores += self.hidden[CONTEXT:]
-        np.exp(np.minimum(scores, HIGHEST, out=scores), out=scores)
+        np.exp(_limited(scores), out=scores)
         total = _times(scores, np.ones((scores.shape[-1], 1), np.float32))
         mixed = np.concatenate([late, scores @ v / total], -1)
         odds = _times(mixed, out)
-        odds += self.prior[seen[:, CONTEXT:]]
-        np.minimum(odds, HIGHEST, out=odds)
-        return odds, _times(np.exp(odds), np.ones((CLASSES, 1), np.float32)), (x, q, k, v, scores, total, mixed)
+        odds += np.take(self.prior, seen[:, CONTEXT:], 0)
+        chances = np.exp(_limited(odds))
+        return odds, _times(chances, np.ones((CLASSES, 1), np.float32)), (
+            classes, x, q, k, v, scores, total, mixed, chances)
 
     def gradients(self, seen: np.ndarray, target: np.ndarray, used: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean log loss of the classes of ``target`` at the ``used`` places."""
-        target = self.classes[target]
-        odds, sums, (x, q, k, v, scores, total, mixed) = self.forward(seen)
-        scores = scores / total
+        _, sums, (classes, x, q, k, v, scores, total, mixed, d) = self.forward(seen)
         _, _, query, key, value, out = self.weights
-        d = np.exp(odds) / sums
-        np.put_along_axis(d, target[..., None], np.take_along_axis(d, target[..., None], -1) - 1, -1)
-        d *= (used / max(1, used.sum()))[..., None].astype(np.float32)
-        d_mixed = d @ out.T
-        d_late, d_read = d_mixed[..., :SIZE], d_mixed[..., SIZE:]
+        share = (used / max(1, used.sum()))[..., None].astype(np.float32)
+        d *= share / sums
+        d = d.reshape(-1, CLASSES)
+        d[np.arange(len(d)), self.classes[target].ravel()] -= share.ravel()
+        d_mixed = (d @ out.T).reshape(mixed.shape)
+        # The scores are not divided by their totals; what is multiplied with them is.
+        d_late, d_read = d_mixed[..., :SIZE], d_mixed[..., SIZE:] / total
         d_v = scores.transpose(0, 2, 1) @ d_read
         d_scores = d_read @ v.transpose(0, 2, 1)
-        d_scores = scores * (d_scores - (d_scores * scores).sum(-1, keepdims=True))
+        d_scores -= np.einsum("wps,wps->wp", d_read, mixed[..., SIZE:])[..., None]
+        d_scores *= scores
         d_q, d_k = d_scores @ k / np.float32(SIZE ** 0.5), d_scores.transpose(0, 2, 1) @ q
-        d_x = d_k @ key.T + d_v @ value.T
-        d_x[:, CONTEXT:] += d_late + d_q @ query.T
-        d_embed = np.zeros_like(self.weights[0])
-        np.add.at(d_embed, self.classes[seen], d_x)
+        d_x = _times(d_k, key.T)
+        d_x += _times(d_v, value.T)
+        d_x[:, CONTEXT:] += d_late + _times(d_q, query.T)
+        d_embed = np.zeros(CLASSES * SIZE, d_x.dtype)
+        np.add.at(d_embed, np.take(_PLACES, classes, 0).ravel(), d_x.ravel())
         late = x[:, CONTEXT:].reshape(-1, SIZE).T
         every = x.reshape(-1, SIZE).T
-        return [d_embed, d_x.sum(0), late @ d_q.reshape(-1, SIZE), every @ d_k.reshape(-1, SIZE),
-                every @ d_v.reshape(-1, SIZE), mixed.reshape(-1, 2 * SIZE).T @ d.reshape(-1, CLASSES)]
+        return [d_embed.reshape(CLASSES, SIZE), d_x.sum(0), late @ d_q.reshape(-1, SIZE),
+                every @ d_k.reshape(-1, SIZE), every @ d_v.reshape(-1, SIZE), mixed.reshape(-1, 2 * SIZE).T @ d]
 
     def fit(self, batches: Iterator[tuple]) -> int:
         """One pass of Adam over ``batches``; returns the number of windows."""
-        mean, square, n = [0.0] * 6, [0.0] * 6, 0
+        flat, n = self.flat(), 0
+        self.load(flat)  # from here on the weights are parts of ``flat``
+        mean, square = np.zeros_like(flat), np.zeros_like(flat)
         for step, (seen, target, used) in enumerate(batches, 1):
-            for i, g in enumerate(self.gradients(seen, target, used)):
-                mean[i] = 0.9 * mean[i] + 0.1 * g
-                square[i] = 0.99 * square[i] + 0.01 * g * g
-                self.weights[i] = self.weights[i] - np.float32(RATE) * (mean[i] / (1 - 0.9 ** step)) / (
-                    np.sqrt(square[i] / (1 - 0.99 ** step)) + 1e-6)
+            g = np.concatenate([g.ravel() for g in self.gradients(seen, target, used)])
+            mean += np.float32(0.1) * (g - mean)
+            square += np.float32(0.01) * (g * g - square)
+            flat -= np.float32(RATE / (1 - 0.9 ** step)) * mean / (
+                np.sqrt(square * np.float32(1 / (1 - 0.99 ** step))) + np.float32(1e-6))
             n += len(seen)
-        self.weights = [w.astype(np.float32) for w in self.weights]
         return n
 
 

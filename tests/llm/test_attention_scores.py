@@ -1,14 +1,18 @@
 """The language model: counts against plain Python, gradients by differences, and what it learns."""
 
+import gc
 import math
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from keytally.llm.attention_scores import CONTEXT, RANKS, STRIDE, Model, score_texts
+from keytally.llm.attention_scores import CONTEXT, RANKS, STRIDE, Model, _slices, score_texts, tokenize_lower
+from keytally.llm.packing import WordTokenizer
+from keytally.session import reliable_checkpoint
 
 
 def test_gradients_match_differences():
@@ -75,3 +79,15 @@ def test_attention_sees_past_the_neighbour(spark, tokenizer_file, n_texts, n_wor
     ending = math.log10(1 / n_words) + later * math.log10(later / n_words)  # a text can end after any word
     neighbours_only, best = ending - n_words * math.log10(16), ending - math.log10(16) - later * math.log10(8)
     assert score > (neighbours_only + 2 * best) / 3
+
+
+def test_later_stages_hold_no_tokenizer(spark, tokenizer_file):
+    docs = spark.range(0, 64, 1, 16).selectExpr("id", "'red green blue' as text")
+    tokens = reliable_checkpoint(tokenize_lower(docs, tokenizer_file))
+
+    def held(batches):
+        for batch in _slices(batches):
+            found = sum(isinstance(o, WordTokenizer) for o in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([found] * batch.num_rows)], names=["found"])
+
+    assert tokens.repartition(16).mapInArrow(held, "found long").agg(F.sum("found"), F.count("*")).first() == (0, 64)
