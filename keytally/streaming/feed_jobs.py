@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keytally import DEFAULT_KEYWORDS
 from keytally.functions.keywords import clean_keywords, matched_keywords
@@ -132,53 +130,34 @@ def read_current_tweets(table: KeyedTable) -> DataFrame:
 # --------------------------------------------------------------------------
 # Exact post counts: one post per tweet (smallest delivery_id), any arrival order
 
-_DELTA_SCHEMA = "keyword string, window_us long, delta long"
 _COUNTS_SCHEMA = "keyword string, window_us long, n_posts long, batch_id long"
-_STATE_SCHEMA = "delivery_id long, keywords string, window_us long"
-
-
-def _winner_deltas_fn():
-    """The per-tweet state function, built as a closure so it ships by value to executors."""
-
-    def winner_deltas(key, batches, state):
-        """Per tweet: keep the post with the smallest delivery_id; emit count changes.
-
-        When a smaller delivery_id arrives, the counts of the previous post are
-        withdrawn (-1) and those of the new one added (+1).  Redeliveries of the
-        current post change nothing.
-        """
-        best = None
-        for pdf in batches:
-            if len(pdf):
-                row = pdf.loc[pdf["delivery_id"].idxmin()]
-                if best is None or row["delivery_id"] < best["delivery_id"]:
-                    best = row
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and old[0] <= best["delivery_id"]:
-            return
-        out = []
-        win = None if pd.isna(best["window_us"]) else int(best["window_us"])
-        if old is not None:
-            for kw in (old[1].split("\t") if old[1] else []):
-                out.append((kw, old[2], -1))
-        kws = list(best["keywords"]) if best["keywords"] is not None else []
-        for kw in kws:
-            out.append((kw, win, 1))
-        state.update((int(best["delivery_id"]), "\t".join(kws), win))
-        if out:
-            yield pd.DataFrame(out, columns=["keyword", "window_us", "delta"])
-
-    return winner_deltas
+
+
+def _count_changes(posts: DataFrame) -> DataFrame:
+    """``keyword, window_us, delta``: what each batch of a stream of posts changes in their counts.
+
+    A tweet counts by its post with the smallest delivery_id.  When a smaller
+    one arrives, the keywords of the previous post are withdrawn (-1) and those
+    of the new one added (+1).  The state holds each delivery once, with the
+    time of its batch, which tells what counted before.
+    """
+    now = F.current_timestamp()  # one value per batch, also when the batch is repeated after a stop
+    tweets = posts.withColumn("batch_time", now).dropDuplicates(["tweet_id", "delivery_id"]).groupBy("tweet_id").agg(
+        F.collect_list(F.struct("delivery_id", "keywords", "window_us", "batch_time")).alias("posts"))
+    best = tweets.withColumn("now", now).select(
+        F.array_min(F.filter("posts", lambda p: p["batch_time"] != F.col("now"))).alias("old"),
+        F.array_min("posts").alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
+    changes = best.select(F.explode(F.array(
+        F.struct(F.col("old").alias("post"), F.lit(-1).cast("long").alias("delta")),
+        F.struct(F.col("new").alias("post"), F.lit(1).cast("long").alias("delta")))).alias("change"))
+    return changes.select(F.explode("change.post.keywords").alias("keyword"), "change.post.window_us", "change.delta")
 
 
 def start_post_counts(stream: DataFrame, table_path: str, checkpoint: str, hourly: bool = False,
                       keywords=DEFAULT_KEYWORDS, trigger_once: bool = False) -> StreamingQuery:
     """Running keyword counts of posts (per posting hour with ``hourly``).
 
-    The per-tweet choice of post lives in the state store (Arrow-batched
-    pandas state function keyed by tweet_id).  Count changes are added to
+    The posts of each tweet live in the state store.  Count changes are added to
     the previous snapshot of the counts, and each batch writes a complete
     snapshot under ``batch_id=<n>`` (overwritten when a batch is replayed).
     """
@@ -188,8 +167,6 @@ def start_post_counts(stream: DataFrame, table_path: str, checkpoint: str, hourl
         "tweet_id", "delivery_id",
         matched_keywords(lower_text("text"), words).alias("keywords"),
         (F.unix_micros(utc_hour("posted_at")) if hourly else F.lit(None).cast("long")).alias("window_us"))
-    deltas = posts.groupBy("tweet_id").applyInPandasWithState(
-        _winner_deltas_fn(), _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         change = batch.groupBy("keyword", "window_us").agg(F.sum("delta").alias("n_posts"))
@@ -203,7 +180,7 @@ def start_post_counts(stream: DataFrame, table_path: str, checkpoint: str, hourl
         # Counts that fell to zero stay as rows, so that every snapshot can be found.
         change.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = _count_changes(posts).writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
 
 

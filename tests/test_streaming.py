@@ -66,6 +66,26 @@ def test_feed_jobs_survive_restart(spark, small_dir, tmp_out):
     assert total == expected
 
 
+def test_post_counts_after_every_arrival(spark, tmp_out):
+    """A smaller delivery_id replaces what was counted; no Python code runs per tweet."""
+    schema = "tweet_id long, delivery_id long, event_kind string, posted_at timestamp, text string"
+    landing, table, checkpoint = (os.path.join(tmp_out, n) for n in ("landing", "t", "c"))
+    # Invented deliveries; after each arrival, the posts counted per keyword.
+    arrivals = [([(1, 5, "Boxing and cycling"), (2, 6, "boxing"), (3, 7, None)], {"boxing": 2, "cycling": 1}),
+                ([(1, 5, "Boxing and cycling"), (2, 9, "football")], {"boxing": 2, "cycling": 1}),
+                ([(1, 4, "swimming"), (1, 3, "cycling"), (3, 8, "boxing")], {"boxing": 1, "cycling": 1}),
+                ([(1, 4, "swimming"), (2, 1, "nothing"), (4, 10, "boxing")], {"boxing": 1, "cycling": 1})]
+    for rows, expected in arrivals:
+        spark.createDataFrame(rows, "tweet_id long, delivery_id long, text string").selectExpr(
+            "tweet_id", "delivery_id", "'post' as event_kind", "timestamp'2020-01-01' as posted_at", "text").coalesce(
+            1).write.mode("append").parquet(landing)
+        query = feed_jobs.start_post_counts(feed_jobs.read_stream(spark, landing, schema), table, checkpoint,
+                                            trigger_once=True)
+        query.awaitTermination()
+        assert {r.keyword: r.n_posts for r in feed_jobs.read_post_counts(spark, table).collect()} == expected
+        assert not [o for o in query.lastProgress["stateOperators"] if "Pandas" in o["operatorName"]]
+
+
 def test_incremental_keyword_count_restarts(spark, small_dir, tmp_out):
     from keytally.plans.line_jobs import count_keyword_lines
     lines = spark.read.parquet(f"{small_dir}/tweet_lines.parquet")
