@@ -2,8 +2,10 @@
 
 import numpy as np
 
+from keytally.operators import graph
 from keytally.plans import graphs
 from keytally.plans.posts import feed_posts
+from keytally.session import reliable_checkpoint
 
 
 def _post_rows(spark, tables):
@@ -134,3 +136,15 @@ def test_retweet_chains_match_a_walk(spark):
 def test_no_retweets(spark):
     posts = spark.createDataFrame([(1, 1, None)], "tweet_id long, author_id long, retweet_of long")
     assert graphs.retweet_chain_reach_from_posts(posts).collect() == []
+
+
+def test_ranks_are_not_sent_through_the_driver(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return reliable_checkpoint(df)
+
+    monkeypatch.setattr(graph, "reliable_checkpoint", explained)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0)], "src string, dst string, weight double")
+    ranks = graph.pagerank(edges.selectExpr("src as id"), edges, tol=1.0)
+    last_round = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    assert ranks.count() == 3 and "Join" in last_round and "Broadcast" not in last_round
