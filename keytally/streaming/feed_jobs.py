@@ -13,6 +13,7 @@ from keytally.functions.keywords import clean_keywords, matched_keywords
 from keytally.functions.text import lower_text
 from keytally.functions.time import utc_day, utc_hour
 from keytally.operators.keywords import count_by_keyword, tag_keywords
+from keytally.operators.matches import likely_matches
 from keytally.plans.line_jobs import with_line_text
 from keytally.session import scratch_path
 from keytally.sources.feed import TWEET_ROW, combine_tweets, live_rows, tweet_changes
@@ -133,33 +134,39 @@ def read_current_tweets(table: KeyedTable) -> DataFrame:
 _COUNTS_SCHEMA = "keyword string, window_us long, n_posts long, batch_id long"
 
 
-def _count_changes(posts: DataFrame) -> DataFrame:
-    """``keyword, window_us, delta``: what each batch of a stream of posts changes in their counts.
+_POSTS_SCHEMA = "tweet_id long, post struct<delivery_id:long,keywords:array<string>,window_us:long>, batch_id long"
 
-    A tweet counts by its post with the smallest delivery_id.  When a smaller
-    one arrives, the keywords of the previous post are withdrawn (-1) and those
-    of the new one added (+1).  The state holds each delivery once, with the
-    time of its batch, which tells what counted before.
+
+def _count_changes(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``keyword, window_us, n_posts``: what ``new`` posts change in the counts of ``earlier`` ones.
+
+    ``new`` has one post per tweet.  A tweet counts by its post with the smallest
+    delivery_id.  When a smaller one arrives, the keywords of the previous post
+    are withdrawn (-1) and those of the new one added (+1).
     """
-    now = F.current_timestamp()  # one value per batch, also when the batch is repeated after a stop
-    tweets = posts.withColumn("batch_time", now).dropDuplicates(["tweet_id", "delivery_id"]).groupBy("tweet_id").agg(
-        F.collect_list(F.struct("delivery_id", "keywords", "window_us", "batch_time")).alias("posts"))
-    best = tweets.withColumn("now", now).select(
-        F.array_min(F.filter("posts", lambda p: p["batch_time"] != F.col("now"))).alias("old"),
-        F.array_min("posts").alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
-    changes = best.select(F.explode(F.array(
-        F.struct(F.col("old").alias("post"), F.lit(-1).cast("long").alias("delta")),
-        F.struct(F.col("new").alias("post"), F.lit(1).cast("long").alias("delta")))).alias("change"))
-    return changes.select(F.explode("change.post.keywords").alias("keyword"), "change.post.window_us", "change.delta")
+    changes = new.select(F.col("post").alias("new"), F.lit(None).cast(new.schema["post"].dataType).alias("old"))
+    if earlier is not None:
+        # All earlier posts are read, but only those of tweets in this batch are shuffled.
+        old = likely_matches(earlier, "tweet_id", new.select("tweet_id")).groupBy(
+            F.col("tweet_id").alias("old_id")).agg(F.min("post").alias("old"))
+        changes = new.join(old, F.col("tweet_id").eqNullSafe(F.col("old_id")), "left").where(
+            "old is null or post < old").select(F.col("post").alias("new"), "old")
+    one = F.lit(1).cast("long")
+    return changes.select(F.explode(F.array(
+        F.struct(F.col("old").alias("post"), (-one).alias("n")), F.struct(F.col("new").alias("post"), one.alias("n"))))
+        .alias("change")).select(F.explode("change.post.keywords").alias("keyword"), "change.post.window_us", "change.n"
+                                 ).groupBy("keyword", "window_us").agg(F.sum("n").alias("n_posts"))
 
 
 def start_post_counts(stream: DataFrame, table_path: str, checkpoint: str, hourly: bool = False,
                       keywords=DEFAULT_KEYWORDS, trigger_once: bool = False) -> StreamingQuery:
     """Running keyword counts of posts (per posting hour with ``hourly``).
 
-    The posts of each tweet live in the state store.  Count changes are added to
-    the previous snapshot of the counts, and each batch writes a complete
-    snapshot under ``batch_id=<n>`` (overwritten when a batch is replayed).
+    Each batch writes the delivery_id and keywords of its posts to a table in the
+    checkpoint folder, so executors need no memory for earlier posts.  Count
+    changes are added to the previous snapshot of the counts, and each batch
+    writes a complete snapshot under ``batch_id=<n>``.  A batch that is replayed
+    overwrites what it wrote and looks only at batches before it.
     """
     words = clean_keywords(keywords)
     spark = stream.sparkSession
@@ -168,8 +175,14 @@ def start_post_counts(stream: DataFrame, table_path: str, checkpoint: str, hourl
         matched_keywords(lower_text("text"), words).alias("keywords"),
         (F.unix_micros(utc_hour("posted_at")) if hourly else F.lit(None).cast("long")).alias("window_us"))
 
+    seen_path = f"{checkpoint}/posts"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("keyword", "window_us").agg(F.sum("delta").alias("n_posts"))
+        batch.groupBy("tweet_id").agg(F.min(F.struct("delivery_id", "keywords", "window_us")).alias("post")).write.mode(
+            "overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
+        seen = spark.read.schema(_POSTS_SCHEMA).parquet(seen_path)
+        change = _count_changes(seen.where(F.col("batch_id") == F.lit(batch_id)),
+                                seen.where(F.col("batch_id") < F.lit(batch_id)) if batch_id else None)
         if path_exists(spark, table_path):
             snaps = spark.read.schema(_COUNTS_SCHEMA).parquet(table_path).where(F.col("batch_id") < F.lit(batch_id))
             last = snaps.agg(F.max("batch_id")).first()[0]
@@ -180,7 +193,7 @@ def start_post_counts(stream: DataFrame, table_path: str, checkpoint: str, hourl
         # Counts that fell to zero stay as rows, so that every snapshot can be found.
         change.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
-    writer = _count_changes(posts).writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = posts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
 
 

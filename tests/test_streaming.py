@@ -86,6 +86,29 @@ def test_post_counts_after_every_arrival(spark, tmp_out):
         assert not [o for o in query.lastProgress["stateOperators"] if "Pandas" in o["operatorName"]]
 
 
+def test_post_counts_of_a_repeated_batch(spark, tmp_out):
+    """A batch that is run again changes nothing, and executors hold no earlier posts in memory."""
+    schema = "tweet_id long, delivery_id long, event_kind string, posted_at timestamp, text string"
+    landing, table, checkpoint = (os.path.join(tmp_out, n) for n in ("landing", "t", "c"))
+
+    def run():
+        query = feed_jobs.start_post_counts(feed_jobs.read_stream(spark, landing, schema), table, checkpoint,
+                                            trigger_once=True)
+        query.awaitTermination()
+        return query, {r.keyword: r.n_posts for r in feed_jobs.read_post_counts(spark, table).collect()}
+
+    for delivery_id, text in [(5, "boxing"), (4, "cycling")]:  # invented deliveries of one tweet
+        spark.createDataFrame([(1, delivery_id, text)], "tweet_id long, delivery_id long, text string").selectExpr(
+            "tweet_id", "delivery_id", "'post' as event_kind", "timestamp'2020-01-01' as posted_at", "text").coalesce(
+            1).write.mode("append").parquet(landing)
+        query, counts = run()
+    assert counts == {"cycling": 1}
+    assert not query.lastProgress["stateOperators"]
+    for name in ("1", ".1.crc"):  # as if the second batch had stopped before it was marked as done
+        os.remove(os.path.join(checkpoint, "commits", name))
+    assert run()[1] == {"cycling": 1}
+
+
 def test_incremental_keyword_count_restarts(spark, small_dir, tmp_out):
     from keytally.plans.line_jobs import count_keyword_lines
     lines = spark.read.parquet(f"{small_dir}/tweet_lines.parquet")
