@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from keytally.llm.columns import with_text_columns
 from keytally.llm.words import batch_words, span_hashes, window_hashes
 from keytally.operators.graph import connected_components
-from keytally.session import reliable_checkpoint
+from keytally.operators.matches import likely_matches
+from keytally.session import reliable_checkpoint, temporary_table
 from keytally.sources.lines import read_table
 
 #: One shingle in so many belongs to the class that leads the first order.
@@ -71,8 +72,9 @@ def _prefix(n: Column, percent: int) -> Column:
 
 def _may_have_partner(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` of the sets whose prefix in the first order holds a shingle of another set."""
-    owners = sets.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+    # Dealt out first: few shingles of a task are equal, so adding up before the shuffle would only widen the rows.
+    owners = sets.select("set_id", F.explode("shingles").alias("shingle")).repartition("shingle").groupBy(
+        "shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
     alone = owners.where("set_id = last").groupBy("set_id").agg(F.count("*").alias("n_alone"))
     distinct = sets.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"))
     return distinct.join(alone, "set_id", "left").where(
@@ -82,24 +84,30 @@ def _may_have_partner(sets: DataFrame, percent: int) -> DataFrame:
 def _prefix_keys(sets: DataFrame, percent: int) -> DataFrame:
     """Sets with a shared shingle in their prefixes: ``set_id, n, reach, keys, other_keys``.
 
-    ``keys`` are the shared shingles in the prefix of the second order,
-    ``other_keys`` those of the third.  ``reach`` is the largest size of a set
+    ``keys`` stand for the shared shingles in the prefix of the second order,
+    ``other_keys`` for those of the third.  A key is a shingle's frequency and,
+    below it, 40 bits of its hash; if two are equal, that only gives more
+    candidates.  ``reach`` is the largest size of a set
     that can be alike, given the shingles that no other set has.
     """
-    shingles = sets.select("set_id", F.col("n_shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    held = shingles.join(shared, "shingle")
+    # A shingle has at most one row per set, so no window is much larger than the others.
+    shared = sets.select("set_id", F.explode("shingles").alias("shingle")).withColumn(
+        "n_sets", F.count("*").over(Window.partitionBy("shingle"))).where("n_sets > 1").select(
+        "set_id", F.expr(f"shiftleft(least(n_sets, {(1 << 23) - 1}), 40) | (shingle & {(1 << 40) - 1})").alias("key"))
     by_set = Window.partitionBy("set_id")
-    ranked = held.select(
-        "set_id", "n", "shingle", (F.col("n") - F.count("*").over(by_set)).alias("n_alone"),
-        F.row_number().over(by_set.orderBy("n_sets", "shingle")).alias("place"),
-        F.row_number().over(by_set.orderBy(F.floor(F.log2("n_sets")), F.xxhash64("shingle"))).alias("other_place"))
+    ranked = shared.select(
+        "set_id", "key", F.count("*").over(by_set).alias("n_shared"),
+        F.row_number().over(by_set.orderBy("key")).alias("place"),
+        F.row_number().over(by_set.orderBy(F.floor(F.log2(F.shiftright("key", 40))), F.xxhash64("key"))).alias(
+            "other_place")).join(
+        sets.select("set_id", F.col("n_shingles").alias("n")), "set_id").withColumn(
+        "n_alone", F.col("n") - F.col("n_shared"))
     room = _prefix(F.col("n"), percent) - F.col("n_alone")
     reach = F.floor((F.col("n") - F.col("n_alone")) * (100 + percent) / percent) - F.col("n")
     return ranked.where((F.col("place") <= room) | (F.col("other_place") <= room)).groupBy(
         "set_id", "n", reach.alias("reach")).agg(
-        F.collect_list(F.when(F.col("place") <= room, F.col("shingle"))).alias("keys"),
-        F.collect_list(F.when(F.col("other_place") <= room, F.col("shingle"))).alias("other_keys"))
+        F.collect_list(F.when(F.col("place") <= room, F.col("key"))).alias("keys"),
+        F.collect_list(F.when(F.col("other_place") <= room, F.col("key"))).alias("other_keys"))
 
 
 def _links(pairs: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -108,9 +116,10 @@ def _links(pairs: DataFrame, candidates: DataFrame, sets: DataFrame, percent: in
     def side(name: str, frame: DataFrame, *columns: str) -> DataFrame:
         return frame.select(F.col("set_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
-    near = pairs.join(side("src", candidates, "n", "other_keys"), "src").join(
+    near = reliable_checkpoint(pairs.join(side("src", candidates, "n", "other_keys"), "src").join(
         side("dst", candidates, "n", "other_keys"), "dst").where(
-        F.arrays_overlap("src_other_keys", "dst_other_keys")).select("src", "dst", "src_n", "dst_n")
+        F.arrays_overlap("src_other_keys", "dst_other_keys")).select("src", "dst", "src_n", "dst_n"))
+    sets = likely_matches(sets, "set_id", near.select(F.explode(F.array("src", "dst"))))
     common = F.size(F.array_intersect("src_shingles", "dst_shingles"))
     return near.join(side("src", sets, "shingles"), "src").join(side("dst", sets, "shingles"), "dst").where(
         100 * common >= percent * (F.col("src_n") + F.col("dst_n") - common)).select("src", "dst")
@@ -200,13 +209,16 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     null ``doc_id`` is never the smallest unless the group has no other.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    first = reliable_checkpoint(shingle_sets(docs, width, whole=False).drop("text"))
-    partners = reliable_checkpoint(_may_have_partner(first, percent))
-    of_partners = first.join(partners, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("id")).select("id")
-    texts = docs.join(of_partners, docs["doc_id"].eqNullSafe(of_partners["id"]), "left_semi")
-    sets = reliable_checkpoint(shingle_sets(texts, width, whole=True).select(
-        "set_id", "n_shingles", "shingles").join(partners, "set_id", "left_semi").dropDuplicates(["set_id"]))
-    linked = _linked_sets(sets, percent)
+    with temporary_table(shingle_sets(docs, width, whole=False).drop("text")) as leading:
+        first = reliable_checkpoint(leading.drop("shingles"))
+        partners = reliable_checkpoint(_may_have_partner(leading, percent))
+    of_partners = reliable_checkpoint(first.join(partners, "set_id").groupBy("set_id").agg(
+        F.min("doc_id").alias("id")).select("id"))
+    # Texts are the largest part of the data, so they are not shuffled; sets that slip through go below.
+    texts = likely_matches(docs, "doc_id", of_partners)
+    with temporary_table(shingle_sets(texts, width, whole=True).select("set_id", "n_shingles", "shingles").join(
+            partners, "set_id", "left_semi").dropDuplicates(["set_id"])) as sets:
+        linked = _linked_sets(sets, percent)
     rows = first.select("doc_id", "n_shingles", "set_id").join(linked, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component"))
     smallest = rows.where("component is not null").groupBy("component").agg(
@@ -222,8 +234,10 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows with null ids and repeated ids stay or go together.
     """
     groups = link_similar(docs, id_col, text_col, width, percent)
-    gone = groups.where("component_id != doc_id").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
+    gone = reliable_checkpoint(groups.where("component_id != doc_id").select(F.col("doc_id").alias("gone")))
+    # Only texts that may have to go are shuffled.
+    return likely_matches(docs, id_col, gone, others=True).union(
+        likely_matches(docs, id_col, gone).join(gone, docs[id_col] == gone["gone"], "left_anti"))
 
 
 def similarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

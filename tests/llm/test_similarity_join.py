@@ -1,10 +1,12 @@
 """Groups of similar documents against all pairs compared in plain Python."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from keytally.llm.similarity_join import keep_one_of_each, link_similar
+from keytally.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, set_id string, component string"
 
@@ -79,3 +81,14 @@ def test_one_of_each_group_stays(spark):
 def test_empty_and_null_rows(spark, rows):
     got = link_similar(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.component_id for r in got] == [None] * len(rows)
+
+
+def test_large_tables_are_removed(spark):
+    """Only small tables stay when groups are known; those with shingles are larger than the texts."""
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "tables"
+    before = set(folder.glob("run-*"))
+    docs = spark.createDataFrame([(i, f"one two three four five {i // 2} six seven") for i in range(20)],
+                                 "doc_id long, text string")
+    assert keep_one_of_each(docs).count() == 10
+    left = set(folder.glob("run-*")) - before
+    assert left and not [f for f in left if "shingles" in spark.read.parquet(str(f)).columns]
