@@ -11,15 +11,17 @@ the tasks are then averaged.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.llm.columns import enter_stage, kept_in_stage, with_text_columns
-from keytally.llm.packing import _PLAIN, WordTokenizer, default_tokenizer
+from keytally.llm.packing import WordTokenizer, default_tokenizer
 from keytally.llm.words import span_hashes
 from keytally.session import reliable_checkpoint, scratch_path
 from keytally.sources.lines import read_table
@@ -39,6 +41,9 @@ FREQUENT = 1 << 16
 #: Where the vector of each class lies when all are laid end to end.
 _PLACES = np.arange(CLASSES * SIZE).reshape(CLASSES, SIZE)
 
+#: Words that the vocabulary spells as they are.
+_LOWER = re.compile("[!-;=-@[-~ß-öø-ÿ]+")
+
 
 class _Subwords(WordTokenizer):
     """Subword ids of lower-cased (A-Z) texts from which the words can be rebuilt.
@@ -47,13 +52,22 @@ class _Subwords(WordTokenizer):
     would fold, such as those with other capitals, are spelled in bytes.
     """
 
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.packed = [(2 * i).to_bytes(4, "little") for i in range(END + 1)]
+        self.tokens = self.tokenizer.model.tokenize  # a new reference to the model each time would cost as much
+
     def _piece(self, piece: str) -> bytes:
-        return (np.frombuffer(super()._piece(piece), "<u4") * 2).tobytes()
+        if not (piece.isascii() and piece.isprintable()):  # others stand for themselves
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.packed[t.id] for t in self.tokens(piece)])
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if _PLAIN.fullmatch(text) and text.lower() == text or self.tokenizer.normalizer.normalize_str(text) == text:
-            ids = b"".join(map(self.pieces.__getitem__, self.split(text)))
+        if (text.isascii() and text.isprintable() or _LOWER.fullmatch(text)
+                or self.tokenizer.normalizer.normalize_str(text) == text):
+            # Letters that follow each other are always one piece.
+            ids = self.pieces[text] if text.isalpha() else b"".join(map(self.pieces.__getitem__, self.split(text)))
         else:
             ids = (np.frombuffer(word, np.uint8).astype("<u4") * 2 + 2 * (END + 1)).tobytes()
         return ids[:-4] + bytes([ids[-4] | 1]) + ids[-3:]
@@ -143,6 +157,11 @@ def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (rows.reshape(-1, rows.shape[-1]) @ matrix).reshape(*rows.shape[:-1], -1)
 
 
+def _turned(rows: np.ndarray) -> np.ndarray:
+    """The transposed matrix of each window, copied: so many small products are faster with it."""
+    return np.ascontiguousarray(rows.transpose(0, 2, 1))
+
+
 def _limited(logs: np.ndarray) -> np.ndarray:
     """``logs``, changed in place so that none is above ``HIGHEST``."""
     return np.minimum(logs, HIGHEST, out=logs) if logs.max() > HIGHEST else logs
@@ -201,7 +220,7 @@ class Model:
         x += place
         late = x[:, CONTEXT:]
         q, k, v = _times(late, query / np.float32(SIZE ** 0.5)), _times(x, key), _times(x, value)
-        scores = q @ k.transpose(0, 2, 1)
+        scores = q @ _turned(k)
         scores += self.hidden[CONTEXT:]
         np.exp(_limited(scores), out=scores)
         total = _times(scores, np.ones((scores.shape[-1], 1), np.float32))
@@ -219,12 +238,12 @@ class Model:
         share = (used / max(1, used.sum()))[..., None].astype(np.float32)
         d *= share / sums
         d = d.reshape(-1, CLASSES)
-        d[np.arange(len(d)), self.classes[target].ravel()] -= share.ravel()
+        d.reshape(-1)[np.arange(0, d.size, CLASSES) + self.classes[target].ravel()] -= share.ravel()
         d_mixed = (d @ out.T).reshape(mixed.shape)
         # The scores are not divided by their totals; what is multiplied with them is.
         d_late, d_read = d_mixed[..., :SIZE], d_mixed[..., SIZE:] / total
         d_v = scores.transpose(0, 2, 1) @ d_read
-        d_scores = d_read @ v.transpose(0, 2, 1)
+        d_scores = d_read @ _turned(v)
         d_scores -= np.einsum("wps,wps->wp", d_read, mixed[..., SIZE:])[..., None]
         d_scores *= scores
         d_q, d_k = d_scores @ k / np.float32(SIZE ** 0.5), d_scores.transpose(0, 2, 1) @ q
@@ -253,25 +272,27 @@ class Model:
         return n
 
 
-def _window_starts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of consecutive windows that cover every text whole, and where the text of each begins and ends."""
-    per_text = -(-np.diff(bounds) // STRIDE)
-    low, high = np.repeat(bounds[:-1], per_text), np.repeat(bounds[1:], per_text)
-    first = np.repeat(np.cumsum(per_text) - per_text, per_text)
-    return low + (np.arange(len(low)) - first) * STRIDE, low, high
+def _windows(ranks: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Consecutive windows that cover every text whole and predict each of its ``ranks`` once.
 
+    Returns all stretches as long as a window and one more place, of all texts
+    with ends before each; which of them are the windows; and how many places
+    each window has to predict, at most ``STRIDE``.
+    """
+    sizes, ahead = np.diff(bounds), CONTEXT + 1
+    moved = np.arange(1, len(bounds)) * ahead
+    laid = np.full(len(ranks) + len(sizes) * ahead + STRIDE, end)
+    laid[np.arange(len(ranks)) + np.repeat(moved, sizes)] = ranks
+    per_text = -(-sizes // STRIDE)
+    done = (np.arange(per_text.sum()) - np.repeat(np.cumsum(per_text) - per_text, per_text)) * STRIDE
+    first = np.repeat(bounds[:-1] + moved - ahead, per_text) + done
+    return sliding_window_view(laid, STRIDE + ahead), first, np.minimum(np.repeat(sizes, per_text) - done, STRIDE)
 
-def _windows(ranks: np.ndarray, starts: np.ndarray, lows: np.ndarray, highs: np.ndarray, end: int) -> tuple:
-    """Windows that predict ``starts .. starts + STRIDE`` of ``ranks``, inside texts ``lows:highs``.
 
-    Places before a text count as ends of texts.  Returns the ranks seen
-    before each place, the ranks to predict and whether the place exists.
-    """
-    at = starts[:, None] + np.arange(-CONTEXT, STRIDE)
-    before = at - 1
-    seen = np.where(before >= lows[:, None], ranks[np.clip(before, 0, len(ranks) - 1)], end)
-    wanted = at[:, CONTEXT:]
-    return seen, ranks[np.minimum(wanted, len(ranks) - 1)], wanted < highs[:, None]
+def _batch(stretches: np.ndarray, first: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranks seen before each place of some windows, the ranks to predict and whether their places exist."""
+    taken = stretches[first]
+    return taken[:, :-1], taken[:, CONTEXT + 1:], np.arange(STRIDE) < wanted[:, None]
 
 
 def _train(tokens: DataFrame, model: Model) -> None:
@@ -289,12 +310,11 @@ def _train(tokens: DataFrame, model: Model) -> None:
                 for batch in _slices(batches):
                     ids, bounds = _joined(batch)
                     random = np.random.default_rng([turn, len(ids)])
-                    starts, low, high = _window_starts(bounds)
-                    order = random.permutation(len(starts))
-                    ranks = own.ranks[ids]
+                    stretches, first, wanted = _windows(own.ranks[ids], bounds, end)
+                    order = random.permutation(len(first))
                     for i in range(0, len(order), BATCH):
                         pick = order[i:i + BATCH]
-                        yield _windows(ranks, starts[pick], low[pick], high[pick], end)
+                        yield _batch(stretches, first[pick], wanted[pick])
 
             start = own.flat()
             n = own.fit(chosen())
@@ -313,16 +333,16 @@ def _train(tokens: DataFrame, model: Model) -> None:
 
 def _subword_scores(model: Model, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Natural log-probability of every subword given those before it in its text."""
-    starts, low, high = _window_starts(bounds)
     ranks = model.ranks[ids]
     scores = (model.within[ids] + model.rest[model.ranks[_before(ids)], ranks]).astype(np.float64)
-    end = model.ranks[2 * END + 1]
-    for i in range(0, len(starts), BATCH):
-        part = slice(i, i + BATCH)
-        seen, target, used = _windows(ranks, starts[part], low[part], high[part], end)
+    stretches, first, wanted = _windows(ranks, bounds, model.ranks[2 * END + 1])
+    at = 0
+    for i in range(0, len(first), BATCH):
+        seen, target, used = _batch(stretches, first[i:i + BATCH], wanted[i:i + BATCH])
         odds, sums, _ = model.forward(seen)
-        found = (np.take_along_axis(odds, model.classes[target][..., None], -1) - np.log(sums))[..., 0]
-        scores[(starts[part][:, None] + np.arange(STRIDE))[used]] += found[used]
+        found = (np.take_along_axis(odds, model.classes[target][..., None], -1) - np.log(sums))[..., 0][used]
+        scores[at:at + len(found)] += found
+        at += len(found)
     return scores
 
 

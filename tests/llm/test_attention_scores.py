@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from keytally.llm.attention_scores import CONTEXT, RANKS, STRIDE, Model, _slices, score_texts, tokenize_lower
+from keytally.llm.attention_scores import (CONTEXT, END, RANKS, STRIDE, Model, _batch, _slices, _Subwords, _windows,
+                                           score_texts, tokenize_lower)
 from keytally.llm.packing import WordTokenizer
 from keytally.session import reliable_checkpoint
 
@@ -38,6 +39,26 @@ def test_gradients_match_differences():
         weight[at] = old
 
 
+def test_windows_predict_every_subword_once_from_its_own_text():
+    draw = np.random.default_rng(5)
+    texts = [draw.integers(1, RANKS, n).tolist() for n in (1, STRIDE, STRIDE + 1, 5 * STRIDE - 1, 2)]
+    bounds = np.cumsum([0, *map(len, texts)])
+    seen, wanted, used = _batch(*_windows(np.concatenate(texts), bounds, 0))
+    want = [([0] * (CONTEXT + 1) + text)[i - i % STRIDE:i + CONTEXT + 1] + [subword]
+            for text in texts for i, subword in enumerate(text)]
+    got = [[*seen[w, :CONTEXT + at + 1], wanted[w, at]] for w, at in zip(*np.nonzero(used), strict=True)]
+    assert got == want
+
+
+def test_words_are_spelled_as_the_vocabulary_does(tokenizer_file):
+    subwords = _Subwords(tokenizer_file)
+    for word in ["red", "don't", "x<y", "été,", "çà", "1234", "***ab...", "a\x01b", "straße", "日本語", "naïve÷2"]:
+        ids = np.frombuffer(subwords.ids(word.encode()), "<u4")
+        assert (ids // 2).tolist() == subwords.tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.flatnonzero(ids & 1).tolist() == [len(ids) - 1]
+    assert (np.frombuffer(subwords.ids("É".encode()), "<u4") // 2 - END - 1).tolist() == list("É".encode())
+
+
 def test_counts_and_order(spark, tokenizer_file):
     draw = random.Random(2)
     texts = [" ".join(draw.choice([["red", "green", "Blue,"], ["uno", "dos", "tres"]][i % 2]) for _ in range(60))
